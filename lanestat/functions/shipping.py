@@ -1,0 +1,17 @@
+"""Ship Python functions to executors by value.
+
+Functions handed to ``applyInPandas`` and friends are pickled and run in
+Python workers.  Pickling them by value makes them self-contained, so
+executors need only pandas and numpy, not this package on their path.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_by_value(func) -> None:
+    """Pickle the module defining ``func`` by value from now on."""
+    cloudpickle.register_pickle_by_value(sys.modules[func.__module__])
