@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanestat.config import REGION, ROLES, TIERS
@@ -32,9 +32,9 @@ def display_kda() -> Column:
     return half_up(F.col("kills") + F.col("assists"), F.greatest(F.col("deaths"), F.lit(1)), 2)
 
 
-def flat_report(ranked: DataFrame) -> DataFrame:
+def flat_report(ranked: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Ranked rows in display form: renamed and rounded, one row per rank."""
-    return ranked.select("team_position", F.col("rank").cast("int").alias("rank"),
+    return ranked.select(*by, "team_position", F.col("rank").cast("int").alias("rank"),
                          F.col("champion_name").alias("champion"),
                          F.col("games_played").alias("games"), "wins",
                          display_win_rate().alias("win_rate"),
@@ -42,43 +42,57 @@ def flat_report(ranked: DataFrame) -> DataFrame:
                          display_kda().alias("avg_kda"), "patch")
 
 
-def roles_frame(spark: SparkSession, roles: tuple[str, ...] = ROLES) -> DataFrame:
-    """The configured roles with their report order (a handful of rows)."""
-    return spark.createDataFrame([(r, i + 1) for i, r in enumerate(roles)],
-                                 "team_position string, role_order int")
+def role_slots(scopes: DataFrame, roles: tuple[str, ...] = ROLES) -> DataFrame:
+    """Every configured role with its report order, for each scope row.
+
+    The roles are a literal array exploded per scope row (five rows each),
+    so no cross join is involved.
+    """
+    slots = F.array(*[F.struct(F.lit(r).alias("team_position"), F.lit(i + 1).alias("role_order"))
+                      for i, r in enumerate(roles)])
+    return (scopes.select("*", F.explode(slots).alias("_slot"))
+            .select(*scopes.columns, "_slot.team_position", "_slot.role_order"))
 
 
 def nest_by_role(ranked: DataFrame, record: Column, record_type: str,
-                 roles: tuple[str, ...] = ROLES) -> DataFrame:
-    """One row per configured role with its records in rank order.
+                 roles: tuple[str, ...] = ROLES, by: tuple[str, ...] = (),
+                 scopes: DataFrame | None = None) -> DataFrame:
+    """One row per configured role (per scope) with its records in rank order.
 
     A role with no rows gets an empty list.  Lists are bounded by the
-    champion roster, so collecting one role's records is safe.
+    champion roster, so collecting one role's records is safe.  ``scopes``
+    lists the scope values to report (by default those present in
+    ``ranked``).
     """
     spark = ranked.sparkSession
-    nested = (ranked.groupBy("team_position")
+    nested = (ranked.groupBy(*by, "team_position")
               .agg(F.array_sort(F.collect_list(F.struct(F.col("rank").alias("r"),
                                                         record.alias("rec")))).alias("items"))
-              .select("team_position", F.transform("items", lambda x: x["rec"]).alias("records")))
+              .select(*by, "team_position",
+                      F.transform("items", lambda x: x["rec"]).alias("records")))
+    if scopes is None:
+        scopes = ranked.select(*by).distinct() if by else spark.range(1).select()
     empty = F.array().cast(f"array<{record_type}>")
-    return (roles_frame(spark, roles).join(F.broadcast(nested), "team_position", "left")
-            .select("team_position", "role_order",
+    return (role_slots(scopes, roles).join(nested, [*by, "team_position"], "left")
+            .select(*by, "team_position", "role_order",
                     F.coalesce(F.col("records"), empty).cast(f"array<{record_type}>")
-                    .alias("records"))
-            .orderBy("role_order"))
+                    .alias("records")))
 
 
-def top_champions_report(top: DataFrame, roles: tuple[str, ...] = ROLES) -> DataFrame:
+def top_champions_report(top: DataFrame, roles: tuple[str, ...] = ROLES,
+                         by: tuple[str, ...] = (), scopes: DataFrame | None = None) -> DataFrame:
     """Five rows, one per role, each with its top champions in display form."""
     record = F.struct(F.col("champion_name").alias("champion"),
                       display_win_rate().alias("win_rate"),
                       display_pick_rate().alias("pick_rate"),
                       display_kda().alias("avg_kda"),
                       F.col("games_played").alias("games"))
-    return nest_by_role(top, record, TOP_RECORD, roles)
+    return nest_by_role(top, record, TOP_RECORD, roles, by, scopes)
 
 
-def champions_by_role_report(ranked: DataFrame, roles: tuple[str, ...] = ROLES) -> DataFrame:
+def champions_by_role_report(ranked: DataFrame, roles: tuple[str, ...] = ROLES,
+                             by: tuple[str, ...] = (),
+                             scopes: DataFrame | None = None) -> DataFrame:
     """Five rows, one per role, each listing every eligible champion."""
     record = F.struct(F.col("champion_name").alias("champion"),
                       display_win_rate().alias("win_rate"),
@@ -86,7 +100,7 @@ def champions_by_role_report(ranked: DataFrame, roles: tuple[str, ...] = ROLES)
                       display_kda().alias("avg_kda"),
                       F.col("games_played").alias("games"),
                       "team_position", "patch", "wins")
-    return nest_by_role(ranked, record, FULL_RECORD, roles)
+    return nest_by_role(ranked, record, FULL_RECORD, roles, by, scopes)
 
 
 def format_utc(ts: dt.datetime) -> str:

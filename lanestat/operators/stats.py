@@ -17,32 +17,34 @@ STATS_COLUMNS = ["champion_name", "team_position", "patch", "games_played", "win
                  "pick_rate", "avg_kda"]
 
 
-def patch_match_counts(valid: DataFrame) -> DataFrame:
+def patch_match_counts(valid: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Distinct valid matches per patch, the pick-rate denominator.
 
     Rows with a null champion count; a match landed twice counts once.
+    ``by`` adds scope columns (for example ``run_dir`` for per-run reports).
     """
-    return valid.groupBy("patch").agg(F.count_distinct("match_id").alias("patch_matches"))
+    return valid.groupBy(*by, "patch").agg(F.count_distinct("match_id").alias("patch_matches"))
 
 
-def champion_counts(valid: DataFrame, picks_per_match: int = 1) -> DataFrame:
+def champion_counts(valid: DataFrame, picks_per_match: int = 1,
+                    by: tuple[str, ...] = ()) -> DataFrame:
     """Statistics with the integer counts behind each rate.
 
     Besides the published columns, keeps ``kills``, ``deaths``,
     ``assists`` (sums) and ``patch_matches`` so that display rounding can
     work on exact ratios.  Null champions form no group but count in the
-    per-patch denominator.
+    per-patch denominator.  ``by`` adds scope columns to every key.
     """
     groups = (valid.filter(F.col("champion_name").isNotNull())
-              .groupBy("champion_name", "team_position", "patch")
+              .groupBy(*by, "champion_name", "team_position", "patch")
               .agg(F.count(F.lit(1)).alias("games_played"),
                    F.count_if(F.col("win")).alias("wins"),
                    F.sum("kills").alias("kills"),
                    F.sum("deaths").alias("deaths"),
                    F.sum("assists").alias("assists")))
     # One row per patch on the right side; AQE broadcasts it when it is small.
-    totals = patch_match_counts(valid)
-    return (groups.join(totals, "patch", "left")
+    totals = patch_match_counts(valid, by)
+    return (groups.join(totals, [*by, "patch"], "left")
             .withColumn("picks_per_match", F.lit(picks_per_match).cast("long"))
             .withColumn("win_rate", F.col("wins") / F.col("games_played"))
             .withColumn("pick_rate", F.col("games_played")
@@ -58,30 +60,38 @@ def champion_stats(valid: DataFrame, picks_per_match: int = 1) -> DataFrame:
     return champion_counts(valid, picks_per_match).select(*STATS_COLUMNS)
 
 
-def current_patch(stats: DataFrame, patch: str | None = None) -> DataFrame:
-    """One row: the latest patch by integer (major, minor).
+def current_patch(stats: DataFrame, patch: str | None = None,
+                  by: tuple[str, ...] = ()) -> DataFrame:
+    """The latest patch by integer (major, minor): one row, or one per scope
+    value of ``by``.
 
     Patches whose parts are not integers are ignored; '0.0' loses to every
-    real patch.  An explicit ``patch`` replaces the choice.
+    real patch; games thresholds play no part.  An explicit ``patch``
+    replaces the choice.
     """
-    spark = stats.sparkSession
-    if patch is not None:
-        return spark.createDataFrame([(patch,)], "patch string")
+    if patch is not None and not by:
+        return stats.sparkSession.createDataFrame([(patch,)], "patch string")
     key = F.struct(patch_major(F.col("patch")).alias("major"),
                    patch_minor(F.col("patch")).alias("minor"), F.col("patch"))
-    return (stats.select("patch").filter(patch_major(F.col("patch")).isNotNull())
-            .agg(F.max(key).alias("k"))
-            .filter(F.col("k").isNotNull())
-            .select(F.col("k.patch").alias("patch")))
+    chosen = (stats.select(*by, "patch").filter(patch_major(F.col("patch")).isNotNull())
+              .groupBy(*by).agg(F.max(key).alias("k"))
+              .filter(F.col("k").isNotNull())
+              .select(*by, F.col("k.patch").alias("patch")))
+    if patch is not None:
+        chosen = chosen.select(*by, F.lit(patch).alias("patch"))
+    return chosen
 
 
-def eligible_stats(stats: DataFrame, patch: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
+def eligible_stats(stats: DataFrame, patch: DataFrame, min_games: int = MIN_GAMES,
+                   by: tuple[str, ...] = ()) -> DataFrame:
     """Rows of the chosen patch with at least ``min_games`` games.
 
-    ``patch`` is the one-row frame of :func:`current_patch`, so broadcasting
-    it is bounded by construction.
+    ``patch`` comes from :func:`current_patch`: one row per scope value.
+    Without a scope it is a single row, so broadcasting it is bounded by
+    construction; with one, the planner decides.
     """
-    return (stats.join(F.broadcast(patch), "patch", "left_semi")
+    chosen = patch if by else F.broadcast(patch)
+    return (stats.join(chosen, [*by, "patch"], "left_semi")
             .filter(F.col("games_played") >= F.lit(min_games)))
 
 

@@ -194,3 +194,15 @@ def latest_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_table(spark, tables_dir, "match_files")
     run_dir = latest_run_dir(files)
     return files.filter(F.col("run_dir") == F.lit(run_dir)).select("run_dir", "file_name", "body")
+
+
+def champion_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-patch champion ratings fitted on every landed match, each once."""
+    from lanestat.operators.models import champion_strength_ratings as fit
+    return fit(chosen_valid_rows(spark, tables_dir))
+
+
+def win_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Side win probabilities from compositions, with a held-out part."""
+    from lanestat.operators.models import win_prediction_model as fit
+    return fit(chosen_valid_rows(spark, tables_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,14 +39,20 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Job outputs, snapshots and streaming checkpoints live below it, so that
-    every executor and a restarted driver see the same files.
+    every executor and a restarted driver see the same files.  Only a
+    local-mode session without the setting gets a private folder of its
+    own; on a cluster the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for job state")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; configure a shared folder for job state")
+        path = tempfile.mkdtemp(prefix="lanestat-")
+        sc.setCheckpointDir(path)
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
