@@ -486,7 +486,8 @@ LEFT JOIN (SELECT patch, count(DISTINCT match_id) AS total_matches FROM stage
            WHERE patch IS NOT NULL GROUP BY patch) t USING (patch)"""
 
 WAREHOUSE_UPSERT_SQL = """
-SELECT match_id, arg_max(info, (loaded_at, info)) AS info, max(loaded_at) AS loaded_at,
+SELECT match_id, arg_max([info], (loaded_at, info IS NOT NULL, info))[1] AS info,
+       max(loaded_at) AS loaded_at,
        count(*) AS loads
 FROM raw_matches WHERE match_id IS NOT NULL GROUP BY match_id"""
 
