@@ -35,15 +35,20 @@ def champion_counts(valid: DataFrame, picks_per_match: int = 1,
     work on exact ratios.  Null champions form no group but count in the
     per-patch denominator.  ``by`` adds scope columns to every key.
     """
-    groups = (valid.filter(F.col("champion_name").isNotNull())
+    # One aggregation per (match, champion, role) feeds both the group
+    # counts and the distinct-match denominator, so the two branches share
+    # one shuffle (a reused exchange) and the input is scanned and parsed once.
+    base = (valid.groupBy(*by, "patch", "match_id", "champion_name", "team_position")
+            .agg(F.count(F.lit(1)).alias("g"), F.count_if(F.col("win")).alias("w"),
+                 F.sum("kills").alias("k"), F.sum("deaths").alias("d"),
+                 F.sum("assists").alias("a")))
+    groups = (base.filter(F.col("champion_name").isNotNull())
               .groupBy(*by, "champion_name", "team_position", "patch")
-              .agg(F.count(F.lit(1)).alias("games_played"),
-                   F.count_if(F.col("win")).alias("wins"),
-                   F.sum("kills").alias("kills"),
-                   F.sum("deaths").alias("deaths"),
-                   F.sum("assists").alias("assists")))
+              .agg(F.sum("g").alias("games_played"), F.sum("w").alias("wins"),
+                   F.sum("k").alias("kills"), F.sum("d").alias("deaths"),
+                   F.sum("a").alias("assists")))
     # One row per patch on the right side; AQE broadcasts it when it is small.
-    totals = patch_match_counts(valid, by)
+    totals = base.groupBy(*by, "patch").agg(F.count_distinct("match_id").alias("patch_matches"))
     return (groups.join(totals, [*by, "patch"], "left")
             .withColumn("picks_per_match", F.lit(picks_per_match).cast("long"))
             .withColumn("win_rate", F.col("wins") / F.col("games_played"))

@@ -20,7 +20,7 @@ from lanestat.operators import ranking as R
 from lanestat.operators import reports as P
 from lanestat.operators import stats as S
 from lanestat.sources.documents import parse_match_files
-from lanestat.sources.tables import read_table
+from lanestat.sources.tables import read_table, spread_undersplit
 
 
 class NoRunFolder(RuntimeError):
@@ -28,7 +28,7 @@ class NoRunFolder(RuntimeError):
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_match_files(read_table(spark, tables_dir, "match_files"))
+    return parse_match_files(spread_undersplit(read_table(spark, tables_dir, "match_files")))
 
 
 def participants(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,13 +90,19 @@ def parse_match_files(files: DataFrame) -> DataFrame:
         F.when(parse_ok, F.expr(int_leaf("doc.info.gameDuration"))).alias("game_duration"),
         F.when(parse_ok, F.expr(text_leaf("doc.info.gameVersion"))).alias("game_version"),
         F.when(parse_ok, F.expr(int_leaf("doc.info.gameStartTimestamp"))).alias("game_start_ms"),
-        F.when(parse_ok, F.size("doc.info.participants")).alias("n_participants_raw"),
         F.when(parse_ok, F.expr(_TYPED_PARTICIPANT)).alias("participants"),
         F.when(parse_ok, F.expr(_TYPED_TEAMS)).alias("teams"),
     )
-    return (typed
-            .withColumn("n_participants",
-                        F.when(F.col("participants").isNotNull(),
-                               F.col("n_participants_raw")).cast("int"))
-            .drop("n_participants_raw")
-            .withColumn("reason", F.expr(_REASON)))
+    fields = (typed
+              .withColumn("n_participants", F.size("participants").cast("int"))
+              .withColumn("n_participants", F.when(F.col("participants").isNotNull(),
+                                                   F.col("n_participants")))
+              .withColumn("reason", F.expr(_REASON)))
+    # The parsed fields leave through a one-element generator.  A filter on
+    # them (``reason IS NULL`` above all) then cannot be pushed below the
+    # parse, where Catalyst would inline and evaluate ``from_json`` a second
+    # time; the parse runs exactly once per file.
+    parsed_fields = ["parse_ok", "match_id", "game_duration", "game_version", "game_start_ms",
+                     "n_participants", "participants", "teams", "reason"]
+    return fields.select("run_dir", "file_name", "body", "size_bytes", "modified_at",
+                         F.inline(F.array(F.struct(*parsed_fields))))
