@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanestat.session import work_dir
+
 BLUE, RED = 100, 200
 
 
@@ -35,7 +37,7 @@ def match_sides(valid: DataFrame) -> DataFrame:
 
 
 def champion_strength_ratings(valid: DataFrame, reg: float = 0.05,
-                              max_iter: int = 100) -> DataFrame:
+                              max_iter: int = 50) -> DataFrame:
     """Per patch and champion: games, raw win rate, a fitted rating and the
     win chance the rating implies against an average opponent.
 
@@ -44,7 +46,10 @@ def champion_strength_ratings(valid: DataFrame, reg: float = 0.05,
     rating is half the difference of its blue-side and red-side weights, so
     it is adjusted for the allies and opponents it met.
     """
-    sides = match_sides(valid)
+    # Checkpointed once: the vocabulary pass and every optimiser iteration
+    # read the match rows from the shared work folder, not from the raw zone.
+    work_dir(valid.sparkSession)
+    sides = match_sides(valid).checkpoint(eager=True)
     vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0,
                                  vocabSize=1 << 22).fit(sides)
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
@@ -96,7 +101,7 @@ def team_compositions(valid: DataFrame) -> DataFrame:
 
 
 def win_prediction_model(valid: DataFrame, holdout_share: float = 0.2, reg: float = 0.1,
-                         max_iter: int = 100) -> DataFrame:
+                         max_iter: int = 50) -> DataFrame:
     """Chance that a side wins from its five champions and roles on a patch.
 
     Matches are split by a hash of the match id (stable under
@@ -104,7 +109,8 @@ def win_prediction_model(valid: DataFrame, holdout_share: float = 0.2, reg: floa
     fitted on the first and every side is scored.  Returns one row per
     match side with its label, predicted probability and split.
     """
-    sides = team_compositions(valid)
+    work_dir(valid.sparkSession)
+    sides = team_compositions(valid).checkpoint(eager=True)
     bucket = F.pmod(F.xxhash64("match_id"), F.lit(1000)) / 1000.0
     sides = sides.withColumn("split", F.when(bucket < holdout_share, F.lit("holdout"))
                              .otherwise(F.lit("train")))
