@@ -33,3 +33,9 @@ def test_roster_filters_reach_the_scan(spark, tables):
     plan = executed(crawl.union_rosters(spark, tables))
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
     assert "EqualTo(run_date" in scan
+
+
+def test_recent_matches_limit_runs_before_the_shuffle(spark, tables):
+    plan = executed(crawl.recent_matches_per_player(spark, tables))
+    # One partial limit below the exchange and one final limit above it.
+    assert plan.count("WindowGroupLimit") == 2
