@@ -6,9 +6,11 @@ parameters of a production run.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lanestat.llm import substring_dedup, suffix_dedup
+from lanestat.llm import packing, substring_dedup, suffix_dedup
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,3 +28,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     return substring_dedup.passage_digest(
         substring_dedup.remove_repeated_passages(docs, join_words=True))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces and their places in 4096-token sequences.
+
+    The tokenizer file is found through the environment variable TOKENIZER_DIR.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(table(spark, tables_dir, "documents"), path)
