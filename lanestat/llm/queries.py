@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lanestat.llm import (chat_format, decontaminate, license_scan, ngram_join, packing,
+from lanestat.llm import (chat_format, decontaminate, license_scan, main_text, ngram_join, packing,
                           substring_dedup, suffix_dedup, toxicity, vector_links)
 
 
@@ -64,7 +64,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from the labelled ones."""
     docs = table(spark, tables_dir, "documents")
     model = toxicity.fit_on_labels(docs, table(spark, tables_dir, "labels"))
-    return toxicity.score(docs, model).select(
+    return toxicity.with_score(docs.select("doc_id", "text"), model).select(
         "doc_id", toxicity.held_out("doc_id").alias("held_out"), "score",
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 
@@ -82,3 +82,9 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and components of all embeddings."""
     return vector_links.link_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    found = main_text.extract_main_text(table(spark, tables_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

@@ -33,8 +33,6 @@ PREFIXES = range(3, 11)
 THRESHOLD = 0.7
 _TEXTS_AT_ONCE = 2_000_000
 
-SCORES = "doc_id long, score double"
-
 
 def patterns(word: str) -> list[str]:
     """The word itself, and its beginnings that are shorter than the word."""
@@ -79,11 +77,11 @@ class Model:
     intercept: float
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch], text: int = 1) -> Iterator[pa.RecordBatch]:
     """Batches of about two megabytes of text; a longer text comes alone."""
     for batch in batches:
         if batch.num_rows:
-            size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()) // _TEXTS_AT_ONCE
+            size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy()) // _TEXTS_AT_ONCE
             edges = np.flatnonzero(np.diff(size, prepend=-1, append=-2))
             for a, b in zip(edges[:-1], edges[1:]):
                 yield batch.slice(a, b - a)
@@ -180,21 +178,25 @@ def fit(labelled: DataFrame, max_per_class: int = MAX_PER_CLASS) -> Model:
     return Model(voters, learned.coefficients.toArray(), float(learned.intercept))
 
 
-def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and a score from 0 to 1 for every row.
+def with_score(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """``docs`` with a score from 0 to 1; an equally named column is replaced.
 
     The whole text counts.  A null or empty text, or one without any known
     pattern, gets the score of a text on which no voter fires.
     """
+    docs = docs.drop(score_col)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = Finder(model.voters)
-        for part in _parts(batches):
-            text, voter = finder.pairs(part.column(1))
+        for part in _parts(batches, docs_text):
+            text, voter = finder.pairs(part.column(docs_text))
             sums = np.bincount(text, model.weights[voter], minlength=part.num_rows) + model.intercept
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))], names=["doc_id", "score"])
+                [*part.columns, pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))], names=names)
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(run, SCORES)
+    docs_text, names = docs.columns.index(text_col), [*docs.columns, score_col]
+    return docs.mapInArrow(run, f"{fields}, `{score_col}` double")
 
 
 def held_out(doc_id: str) -> Column:
