@@ -23,13 +23,12 @@ from pyspark.sql import DataFrame, functions as F
 
 from lanestat.session import work_dir
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 4_000_000
 BUCKET_BYTES = 6_000_000
 
 BLOCK_SCHEMA = "block long, doc_ids binary, sizes binary, payload binary"
 KEY_SCHEMA = "block long, bucket int, keys binary, docs binary, counts binary"
 ANSWER_SCHEMA = "block long, bucket int, totals binary, later binary"
-STATE = -1
 
 U64 = np.uint64
 
@@ -41,7 +40,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def squeeze(data) -> bytes:
-    return pa.Codec("zstd", 3).compress(pa.py_buffer(data), asbytes=True)
+    return pa.Codec("zstd", 9).compress(pa.py_buffer(data), asbytes=True)
 
 
 def unsqueeze(data: bytes, size: int) -> bytes:
@@ -161,10 +160,13 @@ def _wide(data: bytes) -> np.ndarray:
     return np.frombuffer(data, f"u{data[8]}", offset=9).astype(np.int64) + np.frombuffer(data[:8], np.int64)
 
 
-def state_row(block: int, state: bytes) -> pa.RecordBatch:
-    """What a pass hands to the next one about its block."""
+def state_row(block: int, state: bytes, buckets: int) -> pa.RecordBatch:
+    """What a pass hands to the next one about its block.
+
+    It travels with the fingerprints, in buckets below 0.
+    """
     return pa.RecordBatch.from_pydict({
-        "block": pa.array([block], pa.int64()), "bucket": pa.array([STATE], pa.int32()),
+        "block": pa.array([block], pa.int64()), "bucket": pa.array([-1 - hash(block) % buckets], pa.int32()),
         "keys": pa.array([state], pa.binary()), "docs": pa.array([None], pa.binary()),
         "counts": pa.array([None], pa.binary())})
 
@@ -172,6 +174,8 @@ def state_row(block: int, state: bytes) -> pa.RecordBatch:
 def count_bucket(table: pa.Table) -> pa.Table:
     """All fingerprints of one bucket: sort them, count, find the earliest."""
     table = table.combine_chunks()
+    if table["bucket"][0].as_py() < 0:
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "totals": table["keys"], "later": table["docs"]})
     blobs = [np.frombuffer(x.as_buffer(), U64) for x in table["keys"]]
     lengths = [len(x) for x in blobs]
     keys = np.concatenate(blobs)
@@ -197,11 +201,7 @@ def count_bucket(table: pa.Table) -> pa.Table:
 def census(blocks: DataFrame, rows: DataFrame) -> DataFrame:
     """``blocks`` with a column ``found``: the answers to the fingerprints of
     ``rows``, and the state row of the pass that made them."""
-    answers = (rows.where(F.col("bucket") != STATE).groupBy("bucket")
-               .applyInArrow(count_bucket, ANSWER_SCHEMA))
-    states = rows.where(F.col("bucket") == STATE).select(
-        "block", "bucket", F.col("keys").alias("totals"), F.lit(None).cast("binary").alias("later"))
-    found = answers.unionByName(states).groupBy("block").agg(
+    found = rows.groupBy("bucket").applyInArrow(count_bucket, ANSWER_SCHEMA).groupBy("block").agg(
         F.collect_list(F.struct("bucket", "totals", "later")).alias("found"))
     return blocks.join(found, "block", "left")
 
@@ -214,7 +214,7 @@ def each_block(df: DataFrame, work: Callable, schema: str) -> DataFrame:
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
                 found = row.get("found") or []
-                state = next((r["totals"] for r in found if r["bucket"] == STATE), None)
+                state = next((r["totals"] for r in found if r["bucket"] < 0), None)
                 yield from work(row["block"], Block(row["doc_ids"], row["sizes"], row["payload"]),
-                                [r for r in found if r["bucket"] != STATE], state)
+                                [r for r in found if r["bucket"] >= 0], state)
     return df.mapInArrow(run, schema)

@@ -83,7 +83,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         starts = words.whole(np.flatnonzero(near), length)
         mask = np.zeros(words.n, bool)
         mask[starts] = True
-        yield B.state_row(number, B.pack_bits(mask))
+        yield B.state_row(number, B.pack_bits(mask), buckets)
         keys = B.Keys(words.sums.spans(starts, starts + length))
         yield keys.rows(number, np.zeros(len(keys.values), np.int64), buckets)
 
@@ -106,8 +106,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             "doc_id": pa.array(block.doc_ids), "n_words": pa.array(np.diff(words.first), pa.int64()),
             "n_removed": pa.array(gone, pa.int64()), "text": pa.array(texts, pa.string())})
 
-    first = B.cut_lineage(B.each_block(blocks, anchors, B.KEY_SCHEMA))
-    second = B.cut_lineage(B.each_block(B.census(blocks, first), extend, B.KEY_SCHEMA))
+    first = B.each_block(blocks, anchors, B.KEY_SCHEMA)
+    second = B.each_block(B.census(blocks, first), extend, B.KEY_SCHEMA)
     return B.each_block(B.census(blocks, second), cut, RESULT)
 
 

@@ -115,7 +115,7 @@ def remove_earlier_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: st
         anchor_total, stretch_total = np.split(totals, 2)
         gone = np.split(earlier, 2)[1]
         gone, is_open = runs.mask(gone, n), runs.mask(~gone & (anchor_total != stretch_total), n)
-        yield B.state_row(number, B.pack_bits(gone, is_open))
+        yield B.state_row(number, B.pack_bits(gone, is_open), buckets)
         starts = np.flatnonzero(is_open)
         keys = B.Keys(_windows(block, starts, length))
         owner = np.searchsorted(block.ends, starts[keys.first], side="right")
@@ -129,8 +129,8 @@ def remove_earlier_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: st
         removed = covered(np.flatnonzero(gone), length, n)
         yield _rows(block, removed)
 
-    first = B.cut_lineage(B.each_block(blocks, anchors, B.KEY_SCHEMA))
-    second = B.cut_lineage(B.each_block(B.census(blocks, first), edges, B.KEY_SCHEMA))
+    first = B.each_block(blocks, anchors, B.KEY_SCHEMA)
+    second = B.each_block(B.census(blocks, first), edges, B.KEY_SCHEMA)
     return B.each_block(B.census(blocks, second), cut, RESULT)
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from lanestat.llm.blocks import cut_lineage
 
 MAX_PER_CLASS = 4_000
-MAX_VOTERS = 3_000
+MAX_VOTERS = 1_000
 PREFIXES = range(3, 11)
 THRESHOLD = 0.7
 _TEXTS_AT_ONCE = 2_000_000
@@ -112,7 +112,7 @@ def find_voters(sample: DataFrame, toxic: int, clean: int) -> list[str]:
 
 def label_model(votes: np.ndarray, label: np.ndarray, steps: int = 10) -> np.ndarray:
     """Probability that each text is toxic, from all votes and the label."""
-    seen = np.column_stack([votes, label]).astype(float)
+    seen = np.column_stack([votes, label]).astype(np.float32)
     prior = np.clip(label.mean(), 1e-4, 1 - 1e-4)
     belief = np.clip(label.astype(float), 0.1, 0.9)
     for _ in range(steps):
