@@ -14,6 +14,20 @@ from lanestat.config import RUN_DIR_PATTERN
 INTEGER_TEXT = r"^-?[0-9]+$"
 
 
+def json_values(text: str) -> str:
+    """SQL for all JSON values that stand in a text, as an array of variants.
+
+    The parser stops after the first value, so the text is read as the content
+    of an array: anything invalid behind the first value makes it null.
+    """
+    return f"try_variant_get(try_parse_json(concat('[', {text}, ']')), '$', 'array<variant>')"
+
+
+def json_object(values: str, text: str) -> str:
+    """SQL for the object of a text that is exactly one JSON object, else null."""
+    return f"CASE WHEN size({values}) = 1 AND {text} RLIKE '^\\\\s*[{{]' THEN {values}[0] END"
+
+
 def text_leaf(v: str) -> str:
     """SQL for a JSON leaf held as a variant, as text (JSON null gives null)."""
     return f"cast({v} as string)"

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from lanestat.config import LOOKBACK_DAYS, MATCHES_PER_PLAYER, RANKED_SOLO_QUEUE, TIERS
 from lanestat.functions.expressions import is_run_dir
 
+# Parts into which a player's listings are dealt before ranking.
+PLAYER_PARTS = 64
+
 
 def ts_lit(ts: dt.datetime) -> Column:
     """A timestamp literal for an absolute instant, independent of the
@@ -210,16 +213,19 @@ def recent_matches_per_player(window_rows: DataFrame, identities: DataFrame,
                               n: int = MATCHES_PER_PLAYER) -> DataFrame:
     """The ``n`` most recent matches of each resolved player.
 
-    Repeated listings count once.  The rank limit becomes a
-    ``WindowGroupLimit`` applied before the shuffle, so the hot account
-    sends at most ``n`` rows per map task.
+    Repeated listings count once.  One account may hold a large share of all
+    listings, so each is ranked within a part of its matches first; only the
+    best ``n`` of every part meet for the final ranking, and only those are
+    joined with the roster.
     """
-    players = identities.select("puuid").distinct()
-    listed = (window_rows.join(players, "puuid", "left_semi")
-              .groupBy("puuid", "match_id").agg(F.max("game_start").alias("game_start")))
-    w = Window.partitionBy("puuid").orderBy(F.col("game_start").desc(), F.col("match_id").asc())
-    return (listed.withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= F.lit(n))
+    newest = [F.col("game_start").desc(), F.col("match_id").asc()]
+    listed = (window_rows.groupBy("puuid", "match_id").agg(F.max("game_start").alias("game_start"))
+              .withColumn("part", F.pmod(F.xxhash64("match_id"), F.lit(PLAYER_PARTS))))
+    best = (listed.withColumn("rank", F.row_number().over(Window.partitionBy("puuid", "part").orderBy(*newest)))
+            .filter(F.col("rank") <= F.lit(n)).drop("rank", "part"))
+    ranked = (best.withColumn("rank", F.row_number().over(Window.partitionBy("puuid").orderBy(*newest)))
+              .filter(F.col("rank") <= F.lit(n)))
+    return (ranked.join(identities.select("puuid").distinct(), "puuid", "left_semi")
             .select("puuid", F.col("rank").cast("int").alias("rank"), "match_id", "game_start"))
 
 

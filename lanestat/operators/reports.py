@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanestat.config import REGION, ROLES, TIERS
+from lanestat.config import REGION, REPORT_HOUR_UTC, ROLES, TIERS
 from lanestat.functions.expressions import half_up
 
 TOP_RECORD = "struct<champion:string,win_rate:double,pick_rate:double,avg_kda:double,games:bigint>"
@@ -129,10 +129,42 @@ def meta_summary(valid: DataFrame, stats: DataFrame, patch: DataFrame, as_of: dt
                     F.lit(format_utc(as_of)).alias("last_updated")))
 
 
-def write_report(report: DataFrame, path: str) -> None:
-    """Write a report as one JSON document set, replacing the previous one.
+def run_summaries(base: DataFrame, patch: DataFrame, region: str = REGION,
+                  tiers: tuple[str, ...] = TIERS) -> DataFrame:
+    """The summary of every run folder, stamped at the report hour of its date.
 
-    Reports hold five roles or one summary record, so a single output
-    partition is bounded.
+    ``base`` has the rows of :func:`lanestat.operators.stats.count_base` and
+    ``patch`` the current patch, both per ``run_dir``.
     """
-    report.coalesce(1).write.mode("overwrite").json(path)
+    matches = base.groupBy("run_dir").agg(F.count_distinct("match_id").alias("total_matches"))
+    champions = base.join(patch, ["run_dir", "patch"]).groupBy("run_dir", "patch").agg(
+        F.count_distinct("champion_name").alias("total_champions_tracked"))
+    return matches.join(champions, "run_dir").select(
+        "run_dir", "patch", F.lit(region).alias("region"), F.array(*[F.lit(t) for t in tiers]).alias("tiers"),
+        "total_matches", "total_champions_tracked",
+        F.concat("run_dir", F.lit(f"T{REPORT_HOUR_UTC:02d}:00:00Z")).alias("last_updated"))
+
+
+def report_document(report: DataFrame, by: tuple[str, ...] = (),
+                    roles: tuple[str, ...] = ROLES) -> DataFrame:
+    """A report by role as one record per scope with a list for each role."""
+    if "team_position" not in report.columns:
+        return report
+    return report.groupBy(*by).pivot("team_position", list(roles)).agg(F.first("records"))
+
+
+def write_report(report: DataFrame, path: str, by: tuple[str, ...] = ()) -> None:
+    """Write a report as one JSON document, replacing the previous one.
+
+    With ``by`` there is a folder and a document for each scope.  A document
+    holds five roles or one summary record, so one partition is enough.
+    """
+    writer = report_document(report, by).coalesce(1).write.mode("overwrite")
+    (writer.partitionBy(*by) if by else writer).json(path)
+
+
+def publish(report: DataFrame, path: str) -> DataFrame:
+    """Write the document and return the report's rows as they were written."""
+    rows = report.checkpoint()
+    write_report(rows, path)
+    return rows

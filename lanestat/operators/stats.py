@@ -15,6 +15,7 @@ from lanestat.functions.expressions import kda, patch_major, patch_minor
 
 STATS_COLUMNS = ["champion_name", "team_position", "patch", "games_played", "wins", "win_rate",
                  "pick_rate", "avg_kda"]
+NUMBERS = ["games_played", "wins", "kills", "deaths", "assists"]
 
 
 def patch_match_counts(valid: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -26,6 +27,49 @@ def patch_match_counts(valid: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return valid.groupBy(*by, "patch").agg(F.count_distinct("match_id").alias("patch_matches"))
 
 
+def count_base(valid: DataFrame, by: tuple[str, ...] = (), keep_unnamed: bool = False) -> DataFrame:
+    """Sums per champion, role and patch, and one row for each match, in one
+    aggregation.
+
+    Every participant adds to its group and to a marker row of its match
+    (``match_id`` set, ``is_match`` true).  Participants fold together before
+    the shuffle; what moves is one row per group, match and map task.
+    Participants without a champion name form a group only with
+    ``keep_unnamed``; their matches always count.
+    """
+    none = F.lit(None)
+    group = F.struct(F.lit(False).alias("is_match"), "champion_name", "team_position",
+                     none.cast("string").alias("match_id"), F.lit(1).cast("long").alias("games_played"),
+                     F.coalesce(F.col("win"), F.lit(False)).cast("int").cast("long").alias("wins"),
+                     "kills", "deaths", "assists")
+    match = F.struct(F.lit(True).alias("is_match"), none.cast("string").alias("champion_name"),
+                     none.cast("string").alias("team_position"), "match_id",
+                     *[none.cast("long").alias(n) for n in NUMBERS])
+    rows = valid.select(*by, "patch", F.inline(F.array(group, match)))
+    if not keep_unnamed:
+        rows = rows.where("is_match OR champion_name IS NOT NULL")
+    return (rows.groupBy(*by, "patch", "is_match", "champion_name", "team_position", "match_id")
+            .agg(*[F.sum(n).alias(n) for n in NUMBERS]))
+
+
+def counts_of(base: DataFrame, picks_per_match: int = 1, by: tuple[str, ...] = ()) -> DataFrame:
+    """Statistics from the rows of :func:`count_base`.
+
+    One more aggregation per patch counts the matches and gathers the groups,
+    of which a patch has at most one per champion and role.
+    """
+    group = F.struct("champion_name", "team_position", *NUMBERS)
+    return (base.groupBy(*by, "patch")
+            .agg(F.count_if(F.col("is_match") & F.col("match_id").isNotNull()).alias("patch_matches"),
+                 F.collect_list(F.when(~F.col("is_match"), group)).alias("groups"))
+            .select(*by, "patch", "patch_matches", F.inline("groups"))
+            .withColumn("picks_per_match", F.lit(picks_per_match).cast("long"))
+            .withColumn("win_rate", F.col("wins") / F.col("games_played"))
+            .withColumn("pick_rate", F.col("games_played")
+                        / (F.col("picks_per_match") * F.col("patch_matches")))
+            .withColumn("avg_kda", kda(F.col("kills"), F.col("deaths"), F.col("assists"))))
+
+
 def champion_counts(valid: DataFrame, picks_per_match: int = 1,
                     by: tuple[str, ...] = ()) -> DataFrame:
     """Statistics with the integer counts behind each rate.
@@ -35,26 +79,7 @@ def champion_counts(valid: DataFrame, picks_per_match: int = 1,
     work on exact ratios.  Null champions form no group but count in the
     per-patch denominator.  ``by`` adds scope columns to every key.
     """
-    # One aggregation per (match, champion, role) feeds both the group
-    # counts and the distinct-match denominator, so the two branches share
-    # one shuffle (a reused exchange) and the input is scanned and parsed once.
-    base = (valid.groupBy(*by, "patch", "match_id", "champion_name", "team_position")
-            .agg(F.count(F.lit(1)).alias("g"), F.count_if(F.col("win")).alias("w"),
-                 F.sum("kills").alias("k"), F.sum("deaths").alias("d"),
-                 F.sum("assists").alias("a")))
-    groups = (base.filter(F.col("champion_name").isNotNull())
-              .groupBy(*by, "champion_name", "team_position", "patch")
-              .agg(F.sum("g").alias("games_played"), F.sum("w").alias("wins"),
-                   F.sum("k").alias("kills"), F.sum("d").alias("deaths"),
-                   F.sum("a").alias("assists")))
-    # One row per patch on the right side; AQE broadcasts it when it is small.
-    totals = base.groupBy(*by, "patch").agg(F.count_distinct("match_id").alias("patch_matches"))
-    return (groups.join(totals, [*by, "patch"], "left")
-            .withColumn("picks_per_match", F.lit(picks_per_match).cast("long"))
-            .withColumn("win_rate", F.col("wins") / F.col("games_played"))
-            .withColumn("pick_rate", F.col("games_played")
-                        / (F.col("picks_per_match") * F.col("patch_matches")))
-            .withColumn("avg_kda", kda(F.col("kills"), F.col("deaths"), F.col("assists"))))
+    return counts_of(count_base(valid, by), picks_per_match, by)
 
 
 def champion_stats(valid: DataFrame, picks_per_match: int = 1) -> DataFrame:
@@ -146,10 +171,12 @@ def player_champion_stats(valid: DataFrame) -> DataFrame:
 def approx_distinct_players_per_patch(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct players per patch, with the exact
     distinct match count.  ``rsd`` 0.01 keeps estimates well inside 5%."""
-    return (valid.filter(F.col("puuid").isNotNull())
-            .groupBy("patch")
-            .agg(F.approx_count_distinct("puuid", rsd).cast("double").alias("players"),
-                 F.count_distinct("match_id").alias("matches")))
+    # Apart from each other: together, Spark would build a sketch per match.
+    players = valid.filter(F.col("puuid").isNotNull())
+    sketched = players.groupBy("patch").agg(
+        F.approx_count_distinct("puuid", rsd).cast("double").alias("players"))
+    counted = players.groupBy("patch").agg(F.count_distinct("match_id").alias("matches"))
+    return sketched.join(counted, "patch")
 
 
 def approx_patch_match_counts(valid: DataFrame, rsd: float = 0.004) -> DataFrame:

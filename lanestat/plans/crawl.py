@@ -106,11 +106,6 @@ def identity_misses(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
     return CrawlInputs(spark, tables_dir, as_of).misses()
 
 
-def update_identity_cache(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    c = CrawlInputs(spark, tables_dir, as_of)
-    return X.update_identity_cache(c.cache(), c.misses(), c.lookups())
-
-
 def history_window(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return CrawlInputs(spark, tables_dir, as_of).window()
 
@@ -127,16 +122,6 @@ def new_match_ids(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
     return CrawlInputs(spark, tables_dir, as_of).new_ids()
 
 
-def land_raw_matches(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return CrawlInputs(spark, tables_dir, as_of).landing()
-
-
-def update_ledger(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    c = CrawlInputs(spark, tables_dir, as_of)
-    ledger = c.ledger()
-    return X.update_ledger(ledger, c.landing(ledger))
-
-
 def load_ledger(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Processed IDs over the newest snapshot of each ledger file; with no
     ``as_of`` every snapshot counts."""
@@ -149,12 +134,6 @@ def load_identity_cache(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     return X.load_identity_cache(state, resolve_as_of(spark, tables_dir, as_of) if as_of else None)
 
 
-def rebuild_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state = read_table(spark, tables_dir, "state_files")
-    files = read_table(spark, tables_dir, "match_files")
-    return X.rebuild_ledger(X.load_ledger(state), files)
-
-
 def failed_player_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.failed_player_tags(read_table(spark, tables_dir, "api_requests"))
 

@@ -47,11 +47,12 @@ def _parsed(files: DataFrame) -> DataFrame:
 
 def _per_run(docs: DataFrame, by: tuple[str, ...]):
     valid = D.filter_valid(D.flatten_participants(D.valid_documents(docs)))
-    counts = S.champion_counts(valid, by=by)
+    base = S.count_base(valid, by).checkpoint()
+    counts = S.counts_of(base, by=by)
     patch = S.current_patch(counts, by=by)
     eligible = S.eligible_stats(counts, patch, config.MIN_GAMES, by=by)
     ranked = R.ranked_by_role(eligible, by=by)
-    return valid, counts, patch, ranked
+    return base, counts, patch, ranked
 
 
 def run_report(spark: SparkSession, files: DataFrame, output: str,
@@ -66,11 +67,11 @@ def run_report(spark: SparkSession, files: DataFrame, output: str,
     failed = [r.run_dir for r in D.malformed_gate(docs).filter(~F.col("passed")).collect()]
     if failed:
         raise GateFailed(f"malformed share above the limit in {sorted(failed)}")
-    valid, counts, patch, ranked = _per_run(docs, ())
-    if valid.isEmpty():
+    base, counts, patch, ranked = _per_run(docs, ())
+    if base.isEmpty():
         raise NoValidRows("no valid participant row in the run")
     D.quarantine_malformed(docs).write.mode("overwrite").parquet(f"{output}/quarantine")
-    P.write_report(P.meta_summary(valid, counts, patch, as_of), f"{output}/meta_summary")
+    P.write_report(P.meta_summary(base, counts, patch, as_of), f"{output}/meta_summary")
     P.write_report(P.top_champions_report(R.top_per_role(ranked.drop("rank"))),
                    f"{output}/top_champions")
     P.write_report(P.champions_by_role_report(ranked), f"{output}/champions_by_role")
@@ -124,8 +125,8 @@ def backfill_runs(spark: SparkSession, tables_dir: str, output: str | None = Non
     files = read_table(spark, tables_dir, "match_files").filter(is_run_dir(F.col("run_dir")))
     docs = _parsed(files)
     gate = D.malformed_gate(docs)
-    valid, counts, patch, ranked = _per_run(docs, by)
-    with_rows = valid.select("run_dir").distinct().withColumn("has_rows", F.lit(True))
+    base, counts, patch, ranked = _per_run(docs, by)
+    with_rows = base.select("run_dir").distinct().withColumn("has_rows", F.lit(True))
     decision = (gate.join(with_rows, "run_dir", "left")
                 .withColumn("reason", F.when(~F.col("passed"), F.lit("gate_failed"))
                             .when(F.col("has_rows").isNull(), F.lit("no_valid_rows"))))
@@ -136,7 +137,10 @@ def backfill_runs(spark: SparkSession, tables_dir: str, output: str | None = Non
     kept = decision.filter(F.col("reason").isNull()).select("run_dir")
     ranked = ranked.join(kept, "run_dir", "left_semi")
     reports = P.champions_by_role_report(ranked, by=by, scopes=kept)
-    reports.write.mode("overwrite").partitionBy("run_dir").json(f"{output}/champions_by_role")
+    P.write_report(reports, f"{output}/champions_by_role", by)
+    top = P.top_champions_report(R.top_per_role(ranked.drop("rank"), by=by), by=by, scopes=kept)
+    P.write_report(top, f"{output}/top_champions", by)
+    P.write_report(P.run_summaries(base.join(kept, "run_dir", "left_semi"), patch), f"{output}/meta_summary", by)
     flat = P.flat_report(ranked, by=by)
     flat.write.mode("overwrite").parquet(f"{output}/ranked_flat")
     return spark.read.parquet(f"{output}/ranked_flat").select("run_dir", *FLAT_COLUMNS)
@@ -182,6 +186,8 @@ def run_audit(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
 
 LEDGER_FILE = "processed_matches.json"
 CACHE_FILE = "puuids.json"
+# Match IDs or identities in one state file, at most about this many.
+IDS_PER_SHARD = 100_000
 
 
 def _shard_count(state: DataFrame, suffix: str) -> int:
@@ -212,16 +218,19 @@ def cache_snapshot(cache: DataFrame, shards: int, written_at: dt.datetime) -> Da
                     X.ts_lit(written_at).alias("written_at"), "body"))
 
 
-def _land(c: CrawlInputs, landing: DataFrame, output: str) -> None:
-    """Write the landed payloads under their run date.  Dynamic partition
-    overwrite replaces only this run's partition, so a retry replaces its own
-    batch and other runs stay intact."""
+def _land(c: CrawlInputs, landing: DataFrame, output: str, batch: int) -> None:
+    """Write the landed payloads under their run date and batch.
+
+    The batch number is that of the state snapshots already committed: a retry
+    after a crash finds the same number and replaces its own files, a later
+    run on the same day adds new ones.
+    """
     payloads = (c.files.filter(F.col("run_dir") == c.run_date.isoformat())
                 .withColumn("match_id", X.match_id_of_file(F.col("file_name")))
                 .join(landing.filter(F.col("landed")).select("match_id"), "match_id", "left_semi")
-                .select("match_id", "body", F.lit(c.run_date).alias("run_date")))
-    (payloads.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(f"{output}/raw"))
+                .select("match_id", "body"))
+    payloads.write.mode("overwrite").parquet(
+        f"{output}/raw/run_date={c.run_date.isoformat()}/batch={batch}")
 
 
 def crawl_run(spark: SparkSession, tables_dir: str, as_of=None, output: str | None = None,
@@ -236,17 +245,26 @@ def crawl_run(spark: SparkSession, tables_dir: str, as_of=None, output: str | No
     When no ID is new the latest run folder is replayed instead.
     """
     output = output or new_run_folder(spark, "crawl_run")
+    work_dir(spark)
     state_path = f"{output}/state"
     own_state = _read_state(spark, state_path)
-    c = CrawlInputs(spark, tables_dir, as_of, extra_state=own_state)
+    c = CrawlInputs(spark, tables_dir, as_of,
+                    extra_state=None if own_state is None else own_state.drop("batch"))
     if rebuild:
         ledger = X.rebuild_ledger(X.load_ledger(c.state), c.files).select("match_id")
     else:
         ledger = c.ledger()
     landing = c.landing(ledger)
-    landing.write.mode("overwrite").parquet(f"{output}/landing_{c.run_date.isoformat()}")
-    landing = spark.read.parquet(f"{output}/landing_{c.run_date.isoformat()}")
-    if landing.isEmpty():
+    landing = landing.checkpoint()
+    nothing_new = landing.isEmpty()
+    batch = 0 if own_state is None else own_state.select("batch").distinct().count()
+    if not nothing_new:
+        _land(c, landing, output, batch)
+    # Looked-up identities and a recovered ledger are kept even when no match is new.
+    new_ledger = X.update_ledger(ledger, landing)
+    cache = X.update_identity_cache(c.cache(), c.misses(), c.lookups())
+    write_state(new_ledger, cache, c, f"{state_path}/batch={batch}")
+    if nothing_new:
         try:
             replay_latest_partition(spark, tables_dir, f"{output}/replay")
         except (GateFailed, NoValidRows) as err:
@@ -254,14 +272,6 @@ def crawl_run(spark: SparkSession, tables_dir: str, as_of=None, output: str | No
             spark.createDataFrame([(str(err),)], "reason string") \
                 .write.mode("overwrite").parquet(f"{output}/replay_skipped")
         return landing.select("match_id", "landed")
-    _land(c, landing, output)
-    shards = _shard_count(c.state, "/" + LEDGER_FILE)
-    new_ledger = X.update_ledger(ledger, landing)
-    cache = X.update_identity_cache(c.cache(), c.misses(), c.lookups())
-    snapshots = (ledger_snapshot(new_ledger, shards, c.as_of)
-                 .unionByName(cache_snapshot(cache, _shard_count(c.state, "/" + CACHE_FILE),
-                                             c.as_of)))
-    snapshots.write.mode("append").parquet(state_path)
     skipped = landing.filter(~F.col("landed")).count()
     failed_players = (c.requests.filter((F.col("endpoint") == "match_ids")
                                         & (F.col("run_date") == F.lit(c.run_date))
@@ -273,20 +283,76 @@ def crawl_run(spark: SparkSession, tables_dir: str, as_of=None, output: str | No
     return landing.select("match_id", "landed")
 
 
+def write_state(ledger: DataFrame | None, cache: DataFrame | None, c: CrawlInputs, path: str) -> None:
+    """Write ledger and cache snapshots as state files, in shards whose number
+    grows with what they hold."""
+    parts = []
+    if ledger is not None:
+        shards = max(_shard_count(c.state, "/" + LEDGER_FILE), -(-ledger.count() // IDS_PER_SHARD))
+        parts.append(ledger_snapshot(ledger, shards, c.as_of))
+    if cache is not None:
+        shards = max(_shard_count(c.state, "/" + CACHE_FILE), -(-cache.count() // IDS_PER_SHARD))
+        parts.append(cache_snapshot(cache, shards, c.as_of))
+    snapshots = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    snapshots.write.mode("overwrite").parquet(path)
+
+
 def _read_state(spark: SparkSession, path: str) -> DataFrame | None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
         return None
-    return spark.read.schema("path string, written_at timestamp, body string").parquet(path)
+    return spark.read.schema("path string, written_at timestamp, body string, batch int").parquet(path)
 
 
-def incremental_ingest(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """One crawl run with the ledger as last written."""
-    return crawl_run(spark, tables_dir, as_of)
+def incremental_ingest(spark: SparkSession, tables_dir: str, as_of=None,
+                       output: str | None = None) -> DataFrame:
+    """One crawl run with the ledger as last written, in ``output`` if it has one."""
+    return crawl_run(spark, tables_dir, as_of, output)
 
 
-def resume_after_stop(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def resume_after_stop(spark: SparkSession, tables_dir: str, as_of=None,
+                      output: str | None = None) -> DataFrame:
     """Restart of a stopped crawl run: the ledger is rebuilt from the files
     already landed in run folders, so nothing saved is fetched again."""
-    return crawl_run(spark, tables_dir, as_of, rebuild=True)
+    return crawl_run(spark, tables_dir, as_of, output, rebuild=True)
+
+
+def land_raw_matches(spark: SparkSession, tables_dir: str, as_of=None, output: str | None = None) -> DataFrame:
+    """Land the requested new matches: payloads and the number of skipped ones
+    go to ``output``; returns the outcome of each match."""
+    output = output or new_run_folder(spark, "land_raw_matches")
+    work_dir(spark)
+    c = CrawlInputs(spark, tables_dir, as_of)
+    landing = c.landing().checkpoint()
+    _land(c, landing, output, 0)
+    landing.agg(F.count_if(~F.col("landed")).alias("skipped_matches")).write.mode("overwrite").parquet(f"{output}/counts")
+    return landing
+
+
+def update_ledger(spark: SparkSession, tables_dir: str, as_of=None, output: str | None = None) -> DataFrame:
+    """The next ledger, written to ``output`` as state files."""
+    work_dir(spark)
+    c = CrawlInputs(spark, tables_dir, as_of)
+    ledger = c.ledger()
+    new = X.update_ledger(ledger, c.landing(ledger)).checkpoint()
+    write_state(new, None, c, output or new_run_folder(spark, "update_ledger"))
+    return new
+
+
+def update_identity_cache(spark: SparkSession, tables_dir: str, as_of=None, output: str | None = None) -> DataFrame:
+    """The next identity cache, written to ``output`` as state files."""
+    work_dir(spark)
+    c = CrawlInputs(spark, tables_dir, as_of)
+    new = X.update_identity_cache(c.cache(), c.misses(), c.lookups()).checkpoint()
+    write_state(None, new, c, output or new_run_folder(spark, "update_identity_cache"))
+    return new
+
+
+def rebuild_ledger(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The ledger recovered from landed files, written to ``output`` as state files."""
+    work_dir(spark)
+    c = CrawlInputs(spark, tables_dir)
+    found = X.rebuild_ledger(X.load_ledger(read_table(spark, tables_dir, "state_files")), c.files).checkpoint()
+    write_state(found.select("match_id"), None, c, output or new_run_folder(spark, "rebuild_ledger"))
+    return found

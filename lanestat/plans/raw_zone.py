@@ -20,7 +20,8 @@ from lanestat.operators import ranking as R
 from lanestat.operators import reports as P
 from lanestat.operators import stats as S
 from lanestat.sources.documents import parse_match_files
-from lanestat.sources.tables import read_table, spread_undersplit
+from lanestat.session import new_run_folder, work_dir
+from lanestat.sources.tables import read_table
 
 
 class NoRunFolder(RuntimeError):
@@ -28,7 +29,7 @@ class NoRunFolder(RuntimeError):
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_match_files(spread_undersplit(read_table(spark, tables_dir, "match_files")))
+    return parse_match_files(read_table(spark, tables_dir, "match_files"))
 
 
 def participants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +97,10 @@ def current_patch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _eligible_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = S.champion_counts(valid_rows(spark, tables_dir))
+    # A few thousand rows; stored so that choosing the patch and reading its
+    # rows don't parse the files twice.
+    work_dir(spark)
+    counts = S.champion_counts(valid_rows(spark, tables_dir)).checkpoint()
     return S.eligible_stats(counts, S.current_patch(counts))
 
 
@@ -116,12 +120,16 @@ def ranked_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "games_played", "wins", "win_rate", "pick_rate", "avg_kda"))
 
 
-def top_champions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.top_champions_report(R.top_per_role(_eligible_counts(spark, tables_dir)))
+def top_champions_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The report's rows; its document keyed by role is written to ``output``."""
+    report = P.top_champions_report(R.top_per_role(_eligible_counts(spark, tables_dir)))
+    return P.publish(report, output or new_run_folder(spark, "top_champions"))
 
 
-def champions_by_role_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.champions_by_role_report(R.ranked_by_role(_eligible_counts(spark, tables_dir)))
+def champions_by_role_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The report's rows; its document keyed by role is written to ``output``."""
+    report = P.champions_by_role_report(R.ranked_by_role(_eligible_counts(spark, tables_dir)))
+    return P.publish(report, output or new_run_folder(spark, "champions_by_role"))
 
 
 def report_time(run_date: dt.date) -> dt.datetime:
@@ -131,15 +139,18 @@ def report_time(run_date: dt.date) -> dt.datetime:
 
 
 def meta_summary(spark: SparkSession, tables_dir: str,
-                 as_of: dt.datetime | None = None) -> DataFrame:
-    """Run summary over every landed file.  ``as_of`` defaults to the report
+                 as_of: dt.datetime | None = None, output: str | None = None) -> DataFrame:
+    """Run summary over every landed file, also written as one document to
+    ``output`` (a fresh folder by default).  ``as_of`` defaults to the report
     time of the latest crawl run recorded in the ladder pages."""
     if as_of is None:
         from lanestat.plans.crawl import latest_run_date
         as_of = report_time(latest_run_date(spark, tables_dir))
-    valid = valid_rows(spark, tables_dir)
-    stats = S.champion_stats(valid)
-    return P.meta_summary(valid, stats, S.current_patch(stats), as_of)
+    work_dir(spark)
+    base = S.count_base(valid_rows(spark, tables_dir)).checkpoint()
+    stats = S.counts_of(base)
+    summary = P.meta_summary(base, stats, S.current_patch(stats), as_of)
+    return P.publish(summary, output or new_run_folder(spark, "meta_summary"))
 
 
 def champion_role_share(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Streaming queries over a folder of landed tables.
 
-Each function streams a landed table's Parquet files (one file per
-micro-batch), runs the job until the available input is processed, and
+Each function streams a landed table's Parquet files, runs the job until the available input is processed, and
 returns the job's output table.  Output and checkpoints live in a fresh
 folder below the work folder (``spark.checkpoint.dir``).
 """
@@ -45,7 +44,7 @@ def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedupe_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_folder(spark, "stream_dedupe_landing")
     J.await_all(J.dedupe_landing_to_table(_files(spark, tables_dir), f"{run}/out", f"{run}/chk"))
-    return spark.read.schema(J.FIRST_COPY_SCHEMA).parquet(f"{run}/out")
+    return J.read_first_copies(spark, f"{run}/out").drop("batch")
 
 
 def stream_champion_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,9 @@
-"""Parse raw match documents with one fixed, declared schema.
+"""Parse raw match documents into typed fields.
 
-A landed match file is one indented JSON document.  The body is parsed
-once with ``from_json`` against ``MATCH_DOCUMENT_SCHEMA``; leaves are
-declared as ``variant`` so that an absent field (SQL null), an explicit
-JSON null and a value of the wrong JSON type can be told apart without a
-second parse.  Unknown fields are skipped by the parser and never
-materialised, which keeps the scan narrow.
+A landed match file is one indented JSON document.  Its body is parsed once
+into a variant, and every declared field is read from there by path.  So an
+absent field (SQL null), an explicit JSON null and a value of the wrong JSON
+type can be told apart, and a badly typed container spoils only itself.
 
 The parsed frame, one row per file, is the common input of every raw-zone
 operator: scans, quarantine, flattening, statistics and checks.
@@ -16,29 +14,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanestat.functions.expressions import bool_leaf, int_leaf, text_leaf
+from lanestat.functions.expressions import bool_leaf, int_leaf, json_object, json_values, text_leaf
 
-_PARTICIPANT = (
-    "struct<puuid: variant, championName: variant, teamPosition: variant, "
-    "teamId: variant, win: variant, kills: variant, deaths: variant, assists: variant>"
-)
+_PARTICIPANT_FIELDS = ("puuid", "championName", "teamPosition", "teamId", "win", "kills", "deaths", "assists")
 
-MATCH_DOCUMENT_SCHEMA = (
-    "struct<metadata: struct<matchId: variant>, "
-    "info: struct<gameDuration: variant, gameVersion: variant, "
-    "gameStartTimestamp: variant, "
-    f"participants: array<{_PARTICIPANT}>, "
-    "teams: array<struct<teamId: variant, win: variant>>>, "
-    "_corrupt_record: string>"
-)
 
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
+def _field(variant: str, path: str) -> str:
+    return f"try_variant_get({variant}, '$.{path}', 'variant')"
 
-# Typed participant built from the variant leaves; the *_present flags keep
-# what the quarantine rules need (absent versus null versus wrong type).
+
+def _elements(path: str, fields: tuple[str, ...]) -> str:
+    """SQL for an array of the given fields; null unless the value is an array."""
+    names = ", ".join(f"'{name}', {_field('e', name)}" for name in fields)
+    return f"transform(try_variant_get(doc, '$.{path}', 'array<variant>'), e -> named_struct({names}))"
+
+
+# The champion_present flag keeps what the quarantine rules need: an absent
+# name is a defect, a null one is not.
 _TYPED_PARTICIPANT = f"""
-transform(doc.info.participants, p -> named_struct(
-  'is_object', p IS NOT NULL,
+transform({_elements('info.participants', _PARTICIPANT_FIELDS)}, p -> named_struct(
   'puuid', {text_leaf('p.puuid')},
   'champion_present', p.championName IS NOT NULL,
   'champion_name', {text_leaf('p.championName')},
@@ -51,7 +45,7 @@ transform(doc.info.participants, p -> named_struct(
 """
 
 _TYPED_TEAMS = f"""
-transform(doc.info.teams, t -> named_struct(
+transform({_elements('info.teams', ('teamId', 'win'))}, t -> named_struct(
   'team_id', {int_leaf('t.teamId')},
   'win', {bool_leaf('t.win')}))
 """
@@ -61,8 +55,7 @@ _REASON = """
 CASE
   WHEN NOT parse_ok THEN 'unparseable'
   WHEN match_id IS NULL OR game_duration IS NULL OR participants IS NULL THEN 'missing_field'
-  WHEN exists(participants, p -> NOT p.is_object OR NOT p.champion_present
-                                 OR p.win IS NULL OR p.kills IS NULL
+  WHEN exists(participants, p -> NOT p.champion_present OR p.win IS NULL OR p.kills IS NULL
                                  OR p.deaths IS NULL OR p.assists IS NULL)
     THEN 'bad_participant'
 END
@@ -80,28 +73,23 @@ def parse_match_files(files: DataFrame) -> DataFrame:
     callers needing the text (landing, duplicate checks) can select it;
     Catalyst prunes it when unused.
     """
-    doc = F.from_json(F.col("body"), MATCH_DOCUMENT_SCHEMA, _PARSE_OPTIONS)
-    parsed = files.withColumn("doc", doc)
-    parse_ok = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
-    typed = parsed.select(
+    leaf = lambda kind, path: F.expr(kind(_field("doc", path)))
+    # The parsed values leave through a one-element generator.  A filter on them (``reason IS NULL`` above all) then can't be
+    # pushed below the parse, where it would run a second time.
+    parsed = files.select("run_dir", "file_name", "body", "size_bytes", "modified_at",
+                          F.inline(F.array(F.struct(F.expr(json_values("body")).alias("found"))))
+                          ).withColumn("doc", F.expr(json_object("found", "body")))
+    fields = parsed.select(
         "run_dir", "file_name", "body", "size_bytes", "modified_at",
-        parse_ok.alias("parse_ok"),
-        F.when(parse_ok, F.expr(text_leaf("doc.metadata.matchId"))).alias("match_id"),
-        F.when(parse_ok, F.expr(int_leaf("doc.info.gameDuration"))).alias("game_duration"),
-        F.when(parse_ok, F.expr(text_leaf("doc.info.gameVersion"))).alias("game_version"),
-        F.when(parse_ok, F.expr(int_leaf("doc.info.gameStartTimestamp"))).alias("game_start_ms"),
-        F.when(parse_ok, F.expr(_TYPED_PARTICIPANT)).alias("participants"),
-        F.when(parse_ok, F.expr(_TYPED_TEAMS)).alias("teams"),
-    )
-    fields = (typed
-              .withColumn("n_participants", F.size("participants").cast("int"))
-              .withColumn("n_participants", F.when(F.col("participants").isNotNull(),
-                                                   F.col("n_participants")))
-              .withColumn("reason", F.expr(_REASON)))
-    # The parsed fields leave through a one-element generator.  A filter on
-    # them (``reason IS NULL`` above all) then cannot be pushed below the
-    # parse, where Catalyst would inline and evaluate ``from_json`` a second
-    # time; the parse runs exactly once per file.
+        F.col("doc").isNotNull().alias("parse_ok"),
+        leaf(text_leaf, "metadata.matchId").alias("match_id"),
+        leaf(int_leaf, "info.gameDuration").alias("game_duration"),
+        leaf(text_leaf, "info.gameVersion").alias("game_version"),
+        leaf(int_leaf, "info.gameStartTimestamp").alias("game_start_ms"),
+        F.expr(_TYPED_PARTICIPANT).alias("participants"),
+        F.expr(_TYPED_TEAMS).alias("teams"),
+    ).withColumn("n_participants", F.when(F.col("participants").isNotNull(), F.size("participants"))
+                 ).withColumn("reason", F.expr(_REASON))
     parsed_fields = ["parse_ok", "match_id", "game_duration", "game_version", "game_start_ms",
                      "n_participants", "participants", "teams", "reason"]
     return fields.select("run_dir", "file_name", "body", "size_bytes", "modified_at",

@@ -41,17 +41,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
-
-
-def spread_undersplit(df: DataFrame) -> DataFrame:
-    """Spread rows over the cores when the scan yields fewer splits than the
-    cluster has task slots (a table written as one large row group).
-
-    A table stored as many files or row groups is left as it is, so at scale
-    this adds no shuffle; it only keeps a few large splits from serialising
-    an expensive per-row step such as JSON parsing.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

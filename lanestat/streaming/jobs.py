@@ -8,7 +8,7 @@ folder and writes to a sink that is exactly-once under restarts:
   micro-batch once);
 * ``foreachBatch`` writing complete aggregates as versions keyed by the
   batch id, replaced when a batch is replayed;
-* a keyed merge table for upserts (:mod:`lanestat.streaming.merge`).
+* a match table with a folder per batch for upserts (:mod:`lanestat.streaming.merge`).
 
 There is no watermark anywhere: late files count in full, so state grows
 with the number of distinct matches, which the state store spills to disk.
@@ -16,27 +16,27 @@ with the number of distinct matches, which the state store spills to disk.
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lanestat.operators import documents as D
 from lanestat.sources.documents import parse_match_files
 from lanestat.sources.tables import TABLE_SCHEMAS
-from lanestat.functions.shipping import ship_by_value
 from lanestat.streaming.merge import MatchTable
 
-FILES_PER_TRIGGER = 1
+# Late files count however old they are; the file source would otherwise skip
+# those a week older than the newest one it has seen.
+MAX_FILE_AGE = "36500d"
 
 
 def read_table_stream(spark: SparkSession, path: str, table: str,
-                      files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """Stream the Parquet files of a landed table as they appear."""
-    return (spark.readStream.schema(TABLE_SCHEMAS[table])
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(path))
+                      files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of a landed table as they appear, all that are
+    there in one micro-batch unless ``files_per_trigger`` bounds it."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFileAge", MAX_FILE_AGE)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
 
 
 def _run(writer, checkpoint: str, available_now: bool = True):
@@ -65,37 +65,31 @@ def quarantine_to_table(files: DataFrame, output: str, checkpoint: str,
 FIRST_COPY_SCHEMA = "match_id string, run_dir string, file_name string, modified_at timestamp"
 
 
-def _first_copy(key: tuple, batches: Iterator[pd.DataFrame],
-                state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a match's first valid copy once; later copies are dropped."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        pdf = pdf.sort_values(["modified_at", "run_dir", "file_name"], kind="mergesort")
-        top = pdf.iloc[:1]
-        if best is None or tuple(top[["modified_at", "run_dir", "file_name"]].iloc[0]) < \
-                tuple(best[["modified_at", "run_dir", "file_name"]].iloc[0]):
-            best = top
-    if best is not None:
-        state.update((True,))
-        yield best[["match_id", "run_dir", "file_name", "modified_at"]]
-
-
 def dedupe_landing_to_table(files: DataFrame, output: str, checkpoint: str,
                             available_now: bool = True):
-    """Append the first valid copy of each match; state keyed by match_id
-    remembers what was emitted across micro-batches and restarts."""
+    """Append the first valid copy of each match.
+
+    Each micro-batch picks its own first copies with one aggregation and drops
+    the matches that earlier batches emitted.  Its folder is named by the
+    batch, so a replay replaces it.
+    """
+    spark = files.sparkSession
     valid = (D.valid_documents(parse_match_files(files))
              .select("match_id", "run_dir", "file_name", "modified_at"))
-    ship_by_value(_first_copy)
-    firsts = valid.groupBy("match_id").applyInPandasWithState(
-        _first_copy, outputStructType=FIRST_COPY_SCHEMA, stateStructType="emitted boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    return _run(firsts.writeStream.format("parquet").outputMode("append"), checkpoint,
-                available_now).start(output)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        first = batch.groupBy("match_id").agg(F.min(F.struct("modified_at", "run_dir", "file_name")).alias("k"))
+        before = (read_first_copies(spark, output).where(F.col("batch") < batch_id)
+                  if batch_id else spark.createDataFrame([], FIRST_COPY_SCHEMA))
+        (first.join(before.select("match_id"), "match_id", "left_anti")
+         .select("match_id", "k.run_dir", "k.file_name", "k.modified_at")
+         .write.mode("overwrite").parquet(f"{output}/batch={batch_id}"))
+
+    return _run(valid.writeStream.foreachBatch(emit), checkpoint, available_now).start()
+
+
+def read_first_copies(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(f"{FIRST_COPY_SCHEMA}, batch long").parquet(output)
 
 
 def _versioned_sink(output: str):
@@ -196,7 +190,7 @@ def warehouse_merge_stream(loads: DataFrame, table_location: str, checkpoint: st
     """Merge each micro-batch of warehouse loads into the keyed match table.
 
     The micro-batch id is the merge's batch id, so a batch replayed after a
-    restart is recognised and skipped.
+    restart replaces itself.
     """
     spark = loads.sparkSession
     table = MatchTable(spark, table_location)

@@ -1,84 +1,59 @@
-"""Keyed, versioned tables that batches are merged into idempotently.
+"""The deduplicated match table, merged from batches on read.
 
-Without a transactional table format, a merge writes a new version of the
-table and then records the batch in a commit log.  A batch already in the
-log is skipped, so replaying a batch after a restart changes nothing; a
-crash between the two writes leaves an unlogged version that the retry
-overwrites.  Readers take the newest logged version, so a version being
-written is never read.
+Each batch of loads is a folder of its own, named by the batch.  Writing a
+batch again replaces that folder, so a replay after a restart changes nothing,
+and a batch costs what it holds, not what the table holds.  Readers fold all
+batches with a maximum and a count, which don't depend on their order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from lanestat.operators.warehouse import current_loads, merge_loads
+from lanestat.operators.warehouse import current_loads
 
-MATCH_TABLE_SCHEMA = "match_id string, info string, loaded_at timestamp, loads bigint"
-_LOG_SCHEMA = "seq bigint, batch_id string"
+LOADS_SCHEMA = "match_id string, info string, loaded_at timestamp"
 
 
-class VersionedTable:
-    """A table at ``location`` replaced whole by each committed version."""
+class MatchTable:
+    """Warehouse loads at ``location``, read as one current row per match."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: str):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self.schema = schema
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.location}/_commits")
-        except AnalysisException:
-            return None
 
-    def committed(self) -> tuple[int, set[str]]:
-        """Latest committed sequence number and the committed batch ids.
-
-        The log holds one row per committed batch, so it stays small.
-        """
-        log = self._log()
-        if log is None:
-            return 0, set()
-        rows = log.collect()
-        if not rows:
-            return 0, set()
-        return max(r.seq for r in rows), {r.batch_id for r in rows}
+    def _exists(self) -> bool:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.location)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
-    def _version_path(self, seq: int) -> str:
-        return f"{self.location}/v{seq:012d}"
+    def loads(self) -> DataFrame:
+        """All loads merged so far."""
+        if not self._exists():
+            return self.spark.createDataFrame([], LOADS_SCHEMA)
+        return (self.spark.read.schema(f"{LOADS_SCHEMA}, batch string").parquet(self.location)
+                .select("match_id", "info", "loaded_at"))
 
     def read(self) -> DataFrame:
-        seq, _ = self.committed()
-        if seq == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(seq))
+        """One current row per match with the number of its loads."""
+        return current_loads(self.loads()).withColumn("loads", F.col("loads").cast("long"))
 
-    def commit(self, batch_id: str, build) -> bool:
-        """Write ``build(current)`` as the next version unless ``batch_id`` is
-        already committed.  Returns True when a version was written."""
-        seq, done = self.committed()
-        if batch_id in done:
-            return False
-        current = self.read()
-        nxt = seq + 1
-        build(current).write.mode("overwrite").parquet(self._version_path(nxt))
-        (self.spark.createDataFrame([(nxt, batch_id)], _LOG_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(f"{self.location}/_commits"))
-        return True
+    def merge(self, loads: DataFrame, batch_id: str) -> None:
+        """Write raw loads (``match_id, info, loaded_at``) as the given batch."""
+        (loads.filter(F.col("match_id").isNotNull()).select("match_id", "info", "loaded_at")
+         .write.mode("overwrite").parquet(f"{self.location}/batch={batch_id}"))
 
+    def merge_new(self, loads: DataFrame) -> None:
+        """Merge those of the loads that the table lacks, as one batch.
 
-class MatchTable(VersionedTable):
-    """The deduplicated warehouse match table: one current row per match."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, MATCH_TABLE_SCHEMA)
-
-    def merge(self, loads: DataFrame, batch_id: str) -> bool:
-        """Merge raw loads (``match_id, info, loaded_at``) as one batch."""
-        batch = current_loads(loads)
-        return self.commit(batch_id, lambda current: merge_loads(current, batch)
-                           .select("match_id", "info", "loaded_at",
-                                   F.col("loads").cast("long")))
+        The batch is named by what it holds, so a retry replaces its own one.
+        """
+        key = lambda df: df.withColumn("_key", F.struct("match_id", "loaded_at", F.sha2("info", 256)))
+        # A null in a key field is written out, so that equal keys compare equal.
+        text = F.to_json("_key", {"ignoreNullFields": "false"})
+        known = key(self.loads()).select(text.alias("_text")).distinct()
+        new = (key(loads.filter(F.col("match_id").isNotNull())).withColumn("_text", text)
+               .join(known, "_text", "left_anti"))
+        n, name = new.agg(F.count("*"), F.bit_xor(F.xxhash64("_text")).alias("x")).first()
+        if n:
+            self.merge(new, f"{n}-{name & (1 << 64) - 1:016x}")

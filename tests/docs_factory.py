@@ -13,29 +13,24 @@ ROLES = ["TOP", "JUNGLE", "MIDDLE", "BOTTOM", "UTILITY"]
 
 def participant(champion="Aatrox", role="TOP", team=100, win=True, kills=1, deaths=1,
                 assists=1, puuid=None, **extra):
-    p = {"puuid": puuid or f"p-{champion}-{team}", "summonerId": f"s-{champion}",
-         "summonerName": "made up", "championName": champion, "teamPosition": role,
-         "individualPosition": role, "teamId": team, "win": win, "kills": kills,
-         "deaths": deaths, "assists": assists, "totalMinionsKilled": 100, "goldEarned": 9000}
+    p = {"puuid": puuid or f"p-{champion}-{team}", "championName": champion, "teamPosition": role,
+         "teamId": team, "win": win, "kills": kills, "deaths": deaths, "assists": assists}
     p.update(extra)
     return {k: v for k, v in p.items() if v is not ...}
 
 
-def match(match_id="EUW1_1", duration=1850, version="14.7.596.9818", participants=None,
+def match(match_id="EUW1_1", duration=1500, version="31.2.80.4", participants=None,
           teams=None, start_ms=1774873093969, **info_extra):
     if participants is None:
         participants = ([participant(f"Blue{i}", r, 100, True) for i, r in enumerate(ROLES)]
                         + [participant(f"Red{i}", r, 200, False) for i, r in enumerate(ROLES)])
     info = {"gameDuration": duration, "gameVersion": version, "gameStartTimestamp": start_ms,
-            "queueId": 420, "participants": participants,
+            "participants": participants,
             "teams": teams if teams is not None else [{"teamId": 100, "win": True},
                                                       {"teamId": 200, "win": False}]}
     info.update(info_extra)
     info = {k: v for k, v in info.items() if v is not ...}
-    return {"metadata": {"dataVersion": "2", "matchId": match_id,
-                         "participants": [p.get("puuid") for p in participants
-                                          if isinstance(p, dict)]},
-            "info": info}
+    return {"metadata": {"matchId": match_id}, "info": info}
 
 
 def file_row(body, run_dir="2026-04-06", file_name=None, modified=None):

@@ -15,7 +15,7 @@ def test_one_match_gives_ten_rows_with_patch(spark):
     docs = parse_match_files(files_frame(spark, [file_row(match())]))
     rows = D.flatten_participants(docs).collect()
     assert len(rows) == 10
-    assert {r.patch for r in rows} == {"14.7"}
+    assert {r.patch for r in rows} == {"31.2"}
     assert sorted(r.participant_index for r in rows) == list(range(10))
 
 
@@ -27,7 +27,7 @@ def test_quarantine_reasons(spark):
     text_win = match("EUW1_6", participants=[participant("A", win="true")])
     numeric_text = match("EUW1_7", participants=[participant("A", kills="7")])
     no_duration = match("EUW1_8", duration=...)
-    text_duration = match("EUW1_9", duration="1850")
+    text_duration = match("EUW1_9", duration="1500")
     rows = [
         file_row("", file_name="empty.json"),
         file_row('{"metadata": {"matchId": "EUW1_2"}, "info": {', file_name="truncated.json"),

@@ -14,7 +14,7 @@ def synthetic(spark, n=400):
             for k, role in enumerate(ROLES):
                 champ = "Strong" if (side == strong_side and role == "TOP") else \
                     f"c{(m * 7 + k * 3 + side) % 23}"
-                rows.append((f"m{m}", "14.7", side, role, champ, side == strong_side))
+                rows.append((f"m{m}", "31.2", side, role, champ, side == strong_side))
     return spark.createDataFrame(rows, VALID)
 
 

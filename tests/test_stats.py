@@ -1,3 +1,6 @@
+"""Statistics and leaderboards on small invented games."""
+
+import pytest
 from pyspark.sql import functions as F
 
 from lanestat.functions.expressions import half_up
@@ -9,109 +12,84 @@ VALID = ("match_id string, champion_name string, team_position string, win boole
          "kills bigint, deaths bigint, assists bigint, game_duration bigint, patch string")
 
 
-def frame(spark, rows):
-    return spark.createDataFrame(rows, VALID)
+def game(match, name, won=True, score=(2, 4, 6), role="JUNGLE", patch="31.2"):
+    return (match, name, role, won, *score, 1200, patch)
+
+
+def stats(spark, rows):
+    found = S.champion_stats(spark.createDataFrame(rows, VALID)).collect()
+    return {(r.champion_name, r.team_position, r.patch): r for r in found}
+
+
+def test_rates_of_a_patch(spark):
+    # Owl plays three of four matches and wins one; Elk plays the fourth.
+    rows = [game("a", "Owl", True, (7, 0, 2)), game("b", "Owl", False, (1, 6, 3)), game("c", "Owl", False, (0, 2, 11)),
+            game("d", "Elk", True, (5, 0, 8))]
+    found = stats(spark, rows)
+    owl, elk = found["Owl", "JUNGLE", "31.2"], found["Elk", "JUNGLE", "31.2"]
+    assert (owl.games_played, owl.wins, owl.win_rate, owl.pick_rate, owl.avg_kda) == (3, 1, 1 / 3, 0.75, 3.0)
+    assert (elk.win_rate, elk.pick_rate, elk.avg_kda) == (1.0, 0.25, 13.0)  # no deaths count as one
+
+
+def test_groups_are_apart_by_role_and_patch(spark):
+    rows = [game("a", "Owl"), game("b", "Owl", role="TOP"), game("c", "Owl", patch="31.3"), game("d", "Owl", patch="31.3")]
+    found = stats(spark, rows)
+    assert {key[1:]: (r.games_played, r.pick_rate) for key, r in found.items()} == {
+        ("JUNGLE", "31.2"): (1, 0.5), ("TOP", "31.2"): (1, 0.5), ("JUNGLE", "31.3"): (2, 1.0)}
+
+
+def test_unnamed_champions_count_as_matches_only(spark):
+    found = stats(spark, [game("a", "Owl"), game("b", None), game("c", None), game("c", "Owl")])
+    assert list(found) == [("Owl", "JUNGLE", "31.2")] and found["Owl", "JUNGLE", "31.2"].pick_rate == 2 / 3
+
+
+def test_a_match_landed_twice_is_one_match_with_twice_the_games(spark):
+    row = stats(spark, [game("a", "Owl"), game("a", "Owl"), game("b", "Elk")])["Owl", "JUNGLE", "31.2"]
+    assert (row.games_played, row.pick_rate) == (2, 1.0)
+
+
+def test_no_rows_give_no_statistics(spark):
+    assert stats(spark, []) == {}
+
+
+@pytest.mark.parametrize("patches, newest", [
+    (["8.24", "9.1", "9.3"], "9.3"), (["31.2", "31.19", "31.3"], "31.19"), (["0.0", "beta", "2.x", "1.1"], "1.1")])
+def test_newest_patch(spark, patches, newest):
+    frame = spark.createDataFrame([(p,) for p in patches], "patch string")
+    assert [r.patch for r in S.current_patch(frame).collect()] == [newest]
+
+
+@pytest.mark.parametrize("number, of, places, shown", [(1, 8, 2, 0.13), (3, 16, 3, 0.188), (2, 3, 3, 0.667), (0, 5, 2, 0.0), (9, 0, 2, None)])
+def test_display_rounding_is_half_up(spark, number, of, places, shown):
+    row = spark.range(1).select(half_up(F.lit(number), F.lit(of), places)).first()
+    assert row[0] == shown
+
+
+def season(spark):
+    """Twelve matches: Fox wins 4 of 6, Hen 2 of 3, Yak 2 of 3, Cod 1 of 1."""
+    results = {"Fox": [1, 1, 0, 1, 0, 1], "Hen": [1, 0, 1], "Yak": [0, 1, 1], "Cod": [1]}
+    rows = [game(f"{name}{i}", name, bool(won), role="MIDDLE") for name, games in results.items() for i, won in enumerate(games)]
+    return S.champion_counts(spark.createDataFrame(rows + [game("old", "Ape", patch="30.9")], VALID))
+
+
+@pytest.mark.parametrize("least, best", [(1, ["Cod", "Fox"]), (3, ["Fox", "Hen"]), (4, ["Fox"]), (7, [])])
+def test_best_two_with_enough_games(spark, least, best):
+    counts = season(spark)
+    top = R.top_per_role(S.eligible_stats(counts, S.current_patch(counts), least)).collect()
+    assert [r.champion_name for r in sorted(top, key=lambda r: r.rank)] == best
+
+
+def test_report_lists_every_role(spark, scratch):
+    counts = season(spark)
+    report = P.top_champions_report(R.top_per_role(S.eligible_stats(counts, S.current_patch(counts), 3)))
+    P.write_report(report, f"{scratch}/report")
+    (document,) = spark.read.json(f"{scratch}/report").collect()
+    assert set(document.asDict()) == {"TOP", "JUNGLE", "MIDDLE", "BOTTOM", "UTILITY"} and document.TOP == []
+    assert [(c.champion, c.win_rate, c.games) for c in document.MIDDLE] == [("Fox", 0.667, 6), ("Hen", 0.667, 3)]
 
 
-def test_win_rate_and_kda_are_ratios_of_sums(spark):
-    rows = [("m1", "Jinx", "BOTTOM", True, 10, 1, 4, 1800, "14.7"),
-            ("m2", "Jinx", "BOTTOM", False, 3, 5, 1, 1800, "14.7")]
-    r = S.champion_stats(frame(spark, rows)).collect()[0]
-    assert (r.games_played, r.wins, r.win_rate, r.avg_kda) == (2, 1, 0.5, 3.0)
-    assert r.pick_rate == 1.0
-
-
-def test_zero_deaths_kda(spark):
-    r = S.champion_stats(frame(spark, [("m1", "Lux", "UTILITY", True, 0, 0, 10, 1800, "14.7")]))
-    assert r.collect()[0].avg_kda == 10.0
-
-
-def test_null_champion_counts_in_denominator_only(spark):
-    rows = [("m1", "Lux", "UTILITY", True, 1, 1, 1, 1800, "14.7"),
-            ("m2", None, "UTILITY", True, 1, 1, 1, 1800, "14.7")]
-    out = S.champion_stats(frame(spark, rows)).collect()
-    assert len(out) == 1 and out[0].pick_rate == 0.5
-
-
-def test_duplicate_document_counts_twice_in_games_once_in_matches(spark):
-    rows = [("m1", "Lux", "UTILITY", True, 1, 1, 1, 1800, "14.7")] * 2
-    r = S.champion_stats(frame(spark, rows)).collect()[0]
-    assert r.games_played == 2 and r.pick_rate == 2.0
-
-
-def test_current_patch_compares_integers(spark):
-    for patches, want in ((["14.6", "14.7", "14.10"], "14.10"), (["14.9", "14.10"], "14.10"),
-                          (["0.0", "14.1", "x.y"], "14.1")):
-        df = spark.createDataFrame([(p,) for p in patches], "patch string")
-        assert S.current_patch(df).collect()[0].patch == want
-
-
-def test_half_up_on_exact_ratio(spark):
-    df = spark.createDataFrame([(1, 16, 3), (107, 40, 2), (532123, 1000000, 3)],
-                               "n long, d long, p int")
-    got = [r[0] for r in df.select(
-        F.when(F.col("p") == 3, half_up(F.col("n"), F.col("d"), 3))
-        .otherwise(half_up(F.col("n"), F.col("d"), 2))).collect()]
-    assert got == [0.063, 2.68, 0.532]
-
-
-def _stats_rows(spark):
-    # 11 rows over 5 roles, built by hand for ranking and thresholds.
-    rows = [
-        ("A", "TOP", "14.7", 45, 30), ("B", "TOP", "14.7", 30, 18), ("C", "TOP", "14.7", 25, 10),
-        ("D", "JUNGLE", "14.7", 40, 24), ("E", "JUNGLE", "14.7", 22, 11),
-        ("F", "MIDDLE", "14.7", 35, 20), ("G", "MIDDLE", "14.7", 28, 14),
-        ("H", "BOTTOM", "14.7", 50, 27), ("I", "BOTTOM", "14.7", 21, 12),
-        ("J", "UTILITY", "14.7", 33, 17), ("K", "UTILITY", "14.7", 26, 15)]
-    return (spark.createDataFrame(rows, "champion_name string, team_position string, patch string, "
-                                        "games_played long, wins long")
-            .withColumn("win_rate", F.col("wins") / F.col("games_played"))
-            .withColumn("pick_rate", F.lit(0.5)).withColumn("avg_kda", F.lit(2.0))
-            .withColumn("kills", F.lit(2)).withColumn("deaths", F.lit(2))
-            .withColumn("assists", F.lit(2)).withColumn("patch_matches", F.lit(100))
-            .withColumn("picks_per_match", F.lit(1)))
-
-
-def test_top_two_per_role_best_first(spark):
-    stats = _stats_rows(spark)
-    patch = spark.createDataFrame([("14.7",)], "patch string")
-    top = R.top_per_role(S.eligible_stats(stats, patch, 20)).collect()
-    by_role = {}
-    for r in top:
-        by_role.setdefault(r.team_position, []).append((r.rank, r.champion_name))
-    assert all(len(v) == 2 for v in by_role.values()) and len(by_role) == 5
-    assert sorted(by_role["TOP"]) == [(1, "A"), (2, "B")]
-
-
-def test_min_games_excludes_leader(spark):
-    stats = _stats_rows(spark)
-    patch = spark.createDataFrame([("14.7",)], "patch string")
-    top = R.top_per_role(S.eligible_stats(stats, patch, 50)).collect()
-    assert [r.champion_name for r in top] == ["H"]
-
-
-def test_unknown_patch_gives_empty_roles(spark):
-    stats = _stats_rows(spark)
-    patch = spark.createDataFrame([("99.1",)], "patch string")
-    report = P.top_champions_report(R.top_per_role(S.eligible_stats(stats, patch))).collect()
-    assert [(r.team_position, r.records) for r in sorted(report, key=lambda r: r.role_order)] == \
-        [(role, []) for role in ("TOP", "JUNGLE", "MIDDLE", "BOTTOM", "UTILITY")]
-
-
-def test_ties_break_by_name(spark):
-    rows = [("m1", "Zed", "MIDDLE", True, 1, 1, 1, 1800, "14.7"),
-            ("m2", "Ahri", "MIDDLE", True, 1, 1, 1, 1800, "14.7")]
-    counts = S.champion_counts(frame(spark, rows))
-    top = R.top_per_role(S.eligible_stats(counts, S.current_patch(counts), 1)).collect()
-    assert [(r.rank, r.champion_name) for r in sorted(top, key=lambda r: r.rank)] == \
-        [(1, "Ahri"), (2, "Zed")]
-
-
-def test_results_do_not_depend_on_partitioning(spark):
-    rows = [(f"m{i}", f"c{i % 7}", ["TOP", "MIDDLE"][i % 2], i % 3 == 0, i % 5, i % 4, i % 6,
-             1800, "14.7") for i in range(200)]
-    df = frame(spark, rows)
-    a = sorted(S.champion_stats(df).collect())
-    b = sorted(S.champion_stats(df.repartition(7)).collect())
-    assert a == b
-    assert all(r.wins <= r.games_played for r in a)
+def test_estimates_stay_within_their_bounds(spark):
+    valid = spark.range(60_000).selectExpr("concat('p', id % 20000) puuid", "concat('m', id div 2) match_id", "'31.2' patch")
+    players, matches = S.approx_distinct_players_per_patch(valid).first(), S.approx_patch_match_counts(valid).first()
+    assert abs(players.players - 20_000) <= 1_000 and players.matches == 30_000
+    assert abs(matches.matches - 30_000) <= 600

@@ -84,4 +84,38 @@ def test_match_table_merge_is_idempotent_and_order_free(spark, scratch):
     assert sorted(a.read().collect()) == sorted(b.read().collect())
     row = [r for r in a.read().collect() if r.match_id == "m1"][0]
     assert (row.info, row.loads) == ('{"a":2}', 2)
-    assert os.path.isdir(f"{scratch}/a/_commits")
+
+
+def test_later_loads_merge_and_repeated_ones_change_nothing(spark, scratch):
+    load = lambda name, day, text: (name, text, T0 + dt.timedelta(days=day))
+    frame = lambda rows: spark.createDataFrame(rows, "match_id string, info string, loaded_at timestamp")
+    first = [load("m1", 0, "{}"), load("m1", 0, "{}"), load("m2", 1, None)]
+    later = [*first, load("m2", 2, '{"x":1}'), load("m3", 0, "{}")]
+    table = MatchTable(spark, f"{scratch}/table")
+    for rows in (first, first, later, later, first):
+        table.merge_new(frame(rows))
+    assert {r.match_id: (r.info, r.loads) for r in table.read().collect()} == {
+        "m1": ("{}", 2), "m2": ('{"x":1}', 2), "m3": ("{}", 1)}
+
+
+def test_old_files_count_after_a_restart(spark, scratch):
+    source, old = f"{scratch}/in", T0.timestamp()
+    run = lambda: J.await_all(J.quarantine_to_table(stream(spark, source), f"{scratch}/out", f"{scratch}/chk"))
+    land(spark, [file_row("{", file_name="new.json")], source, 1)
+    run()
+    known = set(os.listdir(source))
+    land(spark, [file_row("{", file_name="old.json")], source, 1)
+    for name in set(os.listdir(source)) - known:
+        os.utime(os.path.join(source, name), (old - 40 * 86_400,) * 2)
+    run()
+    assert sorted(r.file_name for r in spark.read.parquet(f"{scratch}/out").collect()) == ["new.json", "old.json"]
+
+
+def test_warehouse_stream_goes_on_after_a_restart(spark, scratch):
+    source, table = f"{scratch}/in", f"{scratch}/table"
+    schema = "match_id string, info string, loaded_at timestamp"
+    for number, rows in enumerate(([("a", "1", T0)], [("a", "2", T0 + dt.timedelta(days=1)), ("b", "3", T0)])):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        J.await_all(J.warehouse_merge_stream(J.read_table_stream(spark, source, "raw_matches"), table, f"{scratch}/chk"))
+        assert len([n for n in os.listdir(table) if n.startswith("batch=")]) == number + 1
+    assert {r.match_id: (r.info, r.loads) for r in MatchTable(spark, table).read().collect()} == {"a": ("2", 2), "b": ("3", 1)}
