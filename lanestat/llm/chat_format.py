@@ -39,17 +39,17 @@ def fold_events(events: DataFrame) -> DataFrame:
     the last one given.  Returns ``conv_id, message, role, text``.
     """
     message = Window.partitionBy("conv_id", "message")
-    order = F.struct("seq", "kind", F.coalesce("text", F.lit("")).alias("text"), "role")
+    order = F.struct("seq", "kind", F.coalesce("text", F.lit("")).alias("text"))
     resets = F.col("kind").isin(*RESETS, "delete")
-    last = events.select("conv_id", "message", order.alias("event"), "kind").withColumn(
-        "reset", F.max(F.when(resets, F.col("event"))).over(message))
+    speaker = F.when(F.col("role").isNotNull(), F.struct("seq", "role"))
+    last = events.select("conv_id", "message", order.alias("event"), "kind", speaker.alias("speaker")).withColumns({
+        "reset": F.max(F.when(resets, F.col("event"))).over(message), "speaker": F.max("speaker").over(message)})
     live = last.where(F.col("reset").isNull() | (F.col("event") >= F.col("reset")))
     pieces = live.groupBy("conv_id", "message").agg(
-        F.sort_array(F.collect_list("event")).alias("events"), F.max("reset.kind").alias("by"))
-    roles = F.filter("events.role", lambda role: role.isNotNull())
+        F.sort_array(F.collect_list("event")).alias("events"), F.max("reset.kind").alias("by"),
+        F.max("speaker.role").alias("role"))
     return pieces.where(F.coalesce("by", F.lit("")) != "delete").select(
-        "conv_id", "message", F.when(F.size(roles) > 0, F.element_at(roles, -1)).alias("role"),
-        F.concat_ws("", "events.text").alias("text"))
+        "conv_id", "message", "role", F.concat_ws("", "events.text").alias("text"))
 
 
 def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
