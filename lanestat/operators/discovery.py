@@ -114,7 +114,8 @@ def resolve_identities(roster: DataFrame, cache: DataFrame, lookups: DataFrame)
 
     Inline puuid first, then the cache, else the entry needs a lookup.  The
     entry with the greatest ``entry_seq`` wins per key; a run lookup then
-    replaces the value of a key that needed one.
+    replaces the value of a key that needed one.  An entry that gives no puuid
+    leaves an earlier one of its key in place.
     """
     entries = (roster.withColumn("key", F.coalesce("summoner_id", "puuid"))
                .filter(F.col("key").isNotNull())
@@ -124,7 +125,7 @@ def resolve_identities(roster: DataFrame, cache: DataFrame, lookups: DataFrame)
                            .when(F.col("cached").isNotNull(), F.lit("cache")))
                .withColumn("needs_lookup", F.col("value").isNull()))
     per_key = (entries.groupBy("key")
-               .agg(F.max_by(F.struct("value", "source"), "entry_seq").alias("w"),
+               .agg(F.max_by(F.struct("value", "source"), F.when(~F.col("needs_lookup"), F.col("entry_seq"))).alias("w"),
                     F.max(F.col("needs_lookup").cast("int")).alias("needs_lookup")))
     found = lookups.withColumnRenamed("summoner_id", "key")
     use_lookup = (F.col("needs_lookup") == 1) & F.col("lookup_puuid").isNotNull()

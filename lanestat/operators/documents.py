@@ -82,7 +82,7 @@ def flatten_participants(docs: DataFrame) -> DataFrame:
                     patch_of(F.col("game_version")).alias("patch"),
                     F.col("p.puuid").alias("puuid"),
                     F.col("p.team_id").alias("team_id"),
-                    "game_start_ms"))
+                    "game_start_ms", F.col("p.summoner_id").alias("summoner_id")))
 
 
 PARTICIPANT_COLUMNS = ["run_dir", "file_name", "participant_index", "match_id", "champion_name",

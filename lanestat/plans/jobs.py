@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanestat import config
@@ -21,7 +21,7 @@ from lanestat.operators import documents as D
 from lanestat.operators import ranking as R
 from lanestat.operators import reports as P
 from lanestat.operators import stats as S
-from lanestat.plans.crawl import CrawlInputs
+from lanestat.plans.crawl import CrawlInputs, run_start
 from lanestat.plans.raw_zone import latest_run_dir, report_time
 from lanestat.session import new_run_folder, work_dir
 from lanestat.sources.documents import parse_match_files
@@ -146,6 +146,21 @@ def backfill_runs(spark: SparkSession, tables_dir: str, output: str | None = Non
     return spark.read.parquet(f"{output}/ranked_flat").select("run_dir", *FLAT_COLUMNS)
 
 
+def leaderboard_changes(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Champions that entered, left, rose or fell on each run's top report.
+
+    The reports come from :func:`backfill_runs`, which writes them to
+    ``output``; each run is compared with the reported run before it.
+    """
+    output = output or new_run_folder(spark, "leaderboard_changes")
+    top = backfill_runs(spark, tables_dir, output).filter(F.col("rank") <= config.TOP_N)
+    # One row per run folder, so a single ordered pass over them is enough.
+    runs = (spark.read.parquet(f"{output}/_decisions").filter(F.col("reason").isNull())
+            .select("run_dir", F.lag("run_dir").over(Window.orderBy("run_dir")).alias("prev_run_dir"))
+            .filter(F.col("prev_run_dir").isNotNull()))
+    return R.board_changes(top, runs)
+
+
 def run_audit(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The counts of one crawl and report run as (metric, value) rows."""
     c = CrawlInputs(spark, tables_dir, as_of)
@@ -188,6 +203,8 @@ LEDGER_FILE = "processed_matches.json"
 CACHE_FILE = "puuids.json"
 # Match IDs or identities in one state file, at most about this many.
 IDS_PER_SHARD = 100_000
+REPLAY_COLUMNS = ("run_date date, roster long, players long, candidates long, new_ids long, landed long, "
+                  "skipped long, ledger_size long, cache_size long")
 
 
 def _shard_count(state: DataFrame, suffix: str) -> int:
@@ -318,6 +335,39 @@ def resume_after_stop(spark: SparkSession, tables_dir: str, as_of=None,
     return crawl_run(spark, tables_dir, as_of, output, rebuild=True)
 
 
+def crawl_history_replay(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Rebuild ledger and identity cache by replaying every past crawl run.
+
+    Each run starts from the state its predecessor left, so runs follow each
+    other; the work within a run is distributed.  Landed IDs are appended to
+    the ledger run by run.  The final state is written to ``output`` as state
+    files; returns the counts of each run.
+    """
+    output = output or new_run_folder(spark, "crawl_history_replay")
+    work_dir(spark)
+    dates = [r.run_date for r in read_table(spark, tables_dir, "ladder_entries")
+             .select("run_date").distinct().orderBy("run_date").collect()]
+    ledger = spark.createDataFrame([], "match_id string")
+    cache = spark.createDataFrame([], "summoner_id string, puuid string")
+    counts, known = [], 0
+    for run_date in dates:
+        c = CrawlInputs(spark, tables_dir, run_start(run_date))
+        roster, lookups = c.roster(), c.lookups()
+        identities = X.resolve_identities(roster, cache, lookups).checkpoint()
+        candidates = X.distinct_match_ids(X.recent_matches_per_player(c.window(), identities)).checkpoint()
+        landed_path = f"{output}/landed/run_date={run_date}"
+        X.land_raw_matches(X.new_match_ids(candidates, ledger), c.requests, c.files, run_date).write.parquet(landed_path)
+        new, landed = spark.read.parquet(landed_path).agg(F.count(F.lit(1)), F.count_if("landed")).first()
+        ledger = spark.read.parquet(f"{output}/landed").filter("landed").select("match_id")
+        cache = X.update_identity_cache(cache, X.identity_misses(roster, cache), lookups).checkpoint()
+        known += landed
+        counts.append((run_date, roster.count(), identities.select("puuid").distinct().count(), candidates.count(),
+                       new, landed, new - landed, known, cache.count()))
+    if dates:
+        write_state(ledger, cache, c, f"{output}/state")
+    return spark.createDataFrame(counts, REPLAY_COLUMNS)
+
+
 def land_raw_matches(spark: SparkSession, tables_dir: str, as_of=None, output: str | None = None) -> DataFrame:
     """Land the requested new matches: payloads and the number of skipped ones
     go to ``output``; returns the outcome of each match."""

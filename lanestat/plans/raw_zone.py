@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from lanestat import config
 from lanestat.functions.expressions import is_run_dir
 from lanestat.operators import documents as D
+from lanestat.operators import ladder_players as L
+from lanestat.operators import pairings as C
 from lanestat.operators import ranking as R
 from lanestat.operators import reports as P
 from lanestat.operators import stats as S
@@ -165,10 +167,19 @@ def patch_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.patch_trend(S.champion_stats(valid_rows(spark, tables_dir)))
 
 
+def chosen_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One valid document per match.
+
+    The parsed fields are stored without the bodies, so that choosing the
+    copies and reading them parse the files once.
+    """
+    work_dir(spark)
+    return D.chosen_copies(D.valid_documents(documents(spark, tables_dir)).drop("body").checkpoint())
+
+
 def chosen_valid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid participant rows of one chosen copy per match."""
-    docs = documents(spark, tables_dir)
-    return D.filter_valid(D.flatten_participants(D.chosen_copies(docs)))
+    return D.filter_valid(D.flatten_participants(chosen_documents(spark, tables_dir)))
 
 
 def champion_stats_all_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,6 +190,27 @@ def player_champion_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.player_champion_stats(chosen_valid_rows(spark, tables_dir))
 
 
+def patch_matchup_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each champion against each opponent in its role, every match once."""
+    return C.matchups(chosen_documents(spark, tables_dir))
+
+
+def champion_duo_synergy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two champions do as teammates, compared with each one alone."""
+    docs = chosen_documents(spark, tables_dir)
+    return C.duo_synergy(docs, S.champion_stats(D.filter_valid(D.flatten_participants(docs))))
+
+
+def tier_meta_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Champion statistics by the ladder tier of the players."""
+    return L.tier_stats(chosen_valid_rows(spark, tables_dir), read_table(spark, tables_dir, "ladder_entries"))
+
+
+def player_role_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roles of each ladder player per patch, with changes of the main role."""
+    return L.role_history(chosen_valid_rows(spark, tables_dir), read_table(spark, tables_dir, "ladder_entries"))
+
+
 def approx_distinct_players_per_patch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.approx_distinct_players_per_patch(valid_rows(spark, tables_dir))
 

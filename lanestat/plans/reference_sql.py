@@ -58,7 +58,9 @@ participants AS (
          c.game_duration,
          coalesce(array_to_string(string_split(c.game_version, '.')[1:2], '.'), '0.0') AS patch,
          json_extract_string(c.parts[u.i], '$.puuid') AS puuid,
-         {_int('c.parts[u.i]', '$.teamId')} AS team_id
+         {_int('c.parts[u.i]', '$.teamId')} AS team_id,
+         json_extract_string(c.parts[u.i], '$.summonerId') AS summoner_id,
+         {_int('c.j', '$.info.gameStartTimestamp')} AS game_start_ms
   FROM classified c, LATERAL (SELECT unnest(generate_series(1, len(c.parts))) AS i) u
   WHERE c.reason IS NULL
 ),
@@ -246,6 +248,85 @@ FROM valid JOIN chosen USING (run_dir, file_name)
 WHERE puuid IS NOT NULL AND champion_name IS NOT NULL
 GROUP BY puuid, champion_name"""
 
+# Participant rows that count, each match from one of its files.
+_ONCE_CTE = """
+chosen AS (
+  SELECT arg_max(run_dir, (modified_at, run_dir, file_name)) AS run_dir,
+         arg_max(file_name, (modified_at, run_dir, file_name)) AS file_name
+  FROM classified WHERE reason IS NULL GROUP BY match_id
+),
+once AS (SELECT valid.* FROM valid JOIN chosen USING (run_dir, file_name))"""
+
+PATCH_MATCHUP_MATRIX_SQL = _with(DOCUMENTS_CTE, _ONCE_CTE) + """
+SELECT a.patch, a.team_position, a.champion_name, b.champion_name AS opponent_name, count(*) AS games,
+       count(*) FILTER (WHERE a.win) AS wins, count(*) FILTER (WHERE a.win) / count(*) AS win_rate
+FROM once a JOIN once b ON a.match_id = b.match_id AND a.team_position = b.team_position AND a.team_id <> b.team_id
+WHERE a.champion_name IS NOT NULL AND b.champion_name IS NOT NULL
+GROUP BY a.patch, a.team_position, a.champion_name, b.champion_name"""
+
+CHAMPION_DUO_SYNERGY_SQL = _with(DOCUMENTS_CTE, _ONCE_CTE) + """,
+alone AS (
+  SELECT patch, champion_name, team_position, count(*) FILTER (WHERE win) / count(*) AS win_rate
+  FROM once WHERE champion_name IS NOT NULL GROUP BY ALL
+),
+duos AS (
+  SELECT a.patch, a.champion_name AS champion_a, a.team_position AS role_a, b.champion_name AS champion_b,
+         b.team_position AS role_b, count(*) AS games, count(*) FILTER (WHERE a.win AND b.win) AS wins
+  FROM once a JOIN once b ON a.match_id = b.match_id AND a.team_id = b.team_id
+   AND (a.champion_name, a.team_position, a.participant_index) < (b.champion_name, b.team_position, b.participant_index)
+  WHERE a.champion_name IS NOT NULL AND b.champion_name IS NOT NULL
+  GROUP BY ALL
+)
+SELECT d.*, d.wins / d.games AS win_rate, d.wins / d.games - (x.win_rate + y.win_rate) / 2 AS synergy
+FROM duos d
+JOIN alone x ON x.patch = d.patch AND x.champion_name = champion_a AND x.team_position = role_a
+JOIN alone y ON y.patch = d.patch AND y.champion_name = champion_b AND y.team_position = role_b"""
+
+TIER_META_REPORT_SQL = _with(DOCUMENTS_CTE, _ONCE_CTE) + """,
+entries AS (
+  SELECT o.run_dir, o.file_name, o.participant_index, l.fetched_at, l.entry_seq, coalesce(l.tier, l.request_tier) AS tier
+  FROM once o JOIN ladder_entries l ON o.puuid = l.puuid AND o.puuid <> ''
+  WHERE epoch_us(l.fetched_at) <= o.game_start_ms * 1000
+  UNION ALL
+  SELECT o.run_dir, o.file_name, o.participant_index, l.fetched_at, l.entry_seq, coalesce(l.tier, l.request_tier)
+  FROM once o JOIN ladder_entries l ON o.summoner_id = l.summoner_id AND o.summoner_id <> ''
+  WHERE epoch_us(l.fetched_at) <= o.game_start_ms * 1000
+),
+held AS (
+  SELECT run_dir, file_name, participant_index, arg_max(tier, (fetched_at, entry_seq)) AS tier FROM entries GROUP BY ALL
+)
+SELECT coalesce(h.tier, 'NONE') AS tier, champion_name, team_position, patch, count(*) AS games,
+       count(*) FILTER (WHERE win) AS wins, count(*) FILTER (WHERE win) / count(*) AS win_rate,
+       (sum(kills) + sum(assists))::DOUBLE / greatest(sum(deaths), 1) AS avg_kda
+FROM once LEFT JOIN held h USING (run_dir, file_name, participant_index)
+WHERE champion_name IS NOT NULL GROUP BY coalesce(h.tier, 'NONE'), champion_name, team_position, patch"""
+
+PLAYER_ROLE_HISTORY_SQL = _with(DOCUMENTS_CTE, _ONCE_CTE) + """,
+played AS (
+  SELECT *, TRY_CAST(split_part(patch, '.', 1) AS INT) AS major, TRY_CAST(split_part(patch, '.', 2) AS INT) AS minor
+  FROM once WHERE puuid <> '' AND patch <> '0.0' AND regexp_full_match(patch, '[0-9]+\\.[0-9]+')
+),
+on_ladder AS (
+  SELECT DISTINCT puuid FROM played
+  WHERE puuid IN (SELECT puuid FROM ladder_entries WHERE puuid <> '')
+     OR summoner_id IN (SELECT summoner_id FROM ladder_entries WHERE summoner_id <> '')
+),
+roles AS (
+  SELECT puuid, patch, major, minor, team_position, count(*) AS games
+  FROM played WHERE puuid IN (SELECT puuid FROM on_ladder) GROUP BY ALL
+),
+mains AS (
+  SELECT puuid, patch, major, minor, sum(games) AS patch_games, first(team_position ORDER BY games DESC,
+           coalesce(list_position(['TOP', 'JUNGLE', 'MIDDLE', 'BOTTOM', 'UTILITY'], team_position), 9), team_position) AS main_role
+  FROM roles GROUP BY ALL
+),
+turns AS (
+  SELECT *, lag(main_role) OVER (PARTITION BY puuid ORDER BY major, minor) AS prev_main_role FROM mains
+)
+SELECT puuid, patch, r.team_position, r.games, r.games / t.patch_games AS role_share, main_role, prev_main_role,
+       main_role <> prev_main_role AS role_swap
+FROM roles r JOIN turns t USING (puuid, patch)"""
+
 REQUEST_OUTCOME_SUMMARY_SQL = """
 SELECT run_date, endpoint, count(*) AS requests, count(*) FILTER (WHERE status = 200) AS ok,
        count(*) FILTER (WHERE status = 404) AS not_found,
@@ -485,6 +566,47 @@ FROM (SELECT champion_name, team_position, patch, count(*) AS games_played,
 LEFT JOIN (SELECT patch, count(DISTINCT match_id) AS total_matches FROM stage
            WHERE patch IS NOT NULL GROUP BY patch) t USING (patch)"""
 
+_MART_BEFORE = CHAMPION_STATS_MART_SQL.replace(
+    "FROM raw_matches", "FROM (SELECT * FROM raw_matches WHERE loaded_at <= TIMESTAMPTZ '2026-07-20 06:00:00+00') r")
+
+MART_INCREMENTAL_REFRESH_SQL = f"""
+SELECT n.champion_name, n.team_position, n.patch, CASE WHEN o.patch IS NULL THEN 'added' ELSE 'changed' END AS change,
+       o.games_played AS games_before, n.games_played, n.wins, n.win_rate, n.pick_rate, n.avg_kda
+FROM ({CHAMPION_STATS_MART_SQL}) n LEFT JOIN ({_MART_BEFORE}) o
+  ON n.patch = o.patch AND n.team_position = o.team_position AND n.champion_name IS NOT DISTINCT FROM o.champion_name
+WHERE o.patch IS NULL OR (n.games_played, n.wins, n.win_rate, n.pick_rate, n.avg_kda)
+                         IS DISTINCT FROM (o.games_played, o.wins, o.win_rate, o.pick_rate, o.avg_kda)"""
+
+WAREHOUSE_TESTS_SQL = f"""
+WITH loads AS (SELECT *, count(*) OVER (PARTITION BY match_id) AS copies,
+                      coalesce(json_valid(info) AND json_type(CASE WHEN json_valid(info) THEN info END) = 'OBJECT', false) AS ok
+               FROM raw_matches),
+staged AS ({STAGE_MATCHES_SQL}),
+mart AS ({CHAMPION_STATS_MART_SQL}),
+tests AS (
+  SELECT 'raw_match_id_not_null' AS check_name, 'raw_matches' AS relation, match_id IS NULL AS bad FROM loads
+  UNION ALL SELECT 'raw_match_id_unique', 'raw_matches', match_id IS NOT NULL AND copies > 1 FROM loads
+  UNION ALL SELECT 'raw_info_valid', 'raw_matches', NOT ok FROM loads
+  UNION ALL SELECT 'stage_champion_not_null', 'stage_matches', champion_name IS NULL FROM staged
+  UNION ALL SELECT 'stage_patch_not_null', 'stage_matches', patch IS NULL FROM staged
+  UNION ALL SELECT 'stage_result_not_null', 'stage_matches',
+                   win IS NULL OR kills IS NULL OR deaths IS NULL OR assists IS NULL FROM staged
+  UNION ALL SELECT 'stage_role_accepted', 'stage_matches',
+                   team_position NOT IN ('TOP', 'JUNGLE', 'MIDDLE', 'BOTTOM', 'UTILITY') FROM staged
+  UNION ALL SELECT 'mart_key_unique', 'champion_stats_mart',
+                   count(*) OVER (PARTITION BY champion_name, team_position, patch) > 1 FROM mart
+  UNION ALL SELECT 'mart_values_in_range', 'champion_stats_mart',
+                   NOT (wins BETWEEN 0 AND games_played AND games_played >= 20) FROM mart
+)
+SELECT names.check_name, names.relation, count(bad) AS rows_checked, count(*) FILTER (WHERE bad) AS failures,
+       count(*) FILTER (WHERE bad) = 0 AS passed
+FROM (VALUES ('raw_match_id_not_null', 'raw_matches'), ('raw_match_id_unique', 'raw_matches'),
+             ('raw_info_valid', 'raw_matches'), ('stage_champion_not_null', 'stage_matches'),
+             ('stage_patch_not_null', 'stage_matches'), ('stage_result_not_null', 'stage_matches'),
+             ('stage_role_accepted', 'stage_matches'), ('mart_key_unique', 'champion_stats_mart'),
+             ('mart_values_in_range', 'champion_stats_mart')) names(check_name, relation)
+LEFT JOIN tests USING (check_name) GROUP BY names.check_name, names.relation"""
+
 WAREHOUSE_UPSERT_SQL = """
 SELECT match_id, arg_max([info], (loaded_at, info IS NOT NULL, info))[1] AS info,
        max(loaded_at) AS loaded_at,
@@ -545,4 +667,10 @@ def reference_queries() -> dict[str, str]:
         "champion_stats_mart": CHAMPION_STATS_MART_SQL,
         "warehouse_upsert": WAREHOUSE_UPSERT_SQL,
         "latest_partition": LATEST_PARTITION_SQL,
+        "patch_matchup_matrix": PATCH_MATCHUP_MATRIX_SQL,
+        "champion_duo_synergy": CHAMPION_DUO_SYNERGY_SQL,
+        "tier_meta_report": TIER_META_REPORT_SQL,
+        "player_role_history": PLAYER_ROLE_HISTORY_SQL,
+        "mart_incremental_refresh": MART_INCREMENTAL_REFRESH_SQL,
+        "warehouse_tests": WAREHOUSE_TESTS_SQL,
     }

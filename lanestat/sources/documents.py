@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from lanestat.functions.expressions import bool_leaf, int_leaf, json_object, json_values, text_leaf
 
-_PARTICIPANT_FIELDS = ("puuid", "championName", "teamPosition", "teamId", "win", "kills", "deaths", "assists")
+_PARTICIPANT_FIELDS = ("puuid", "summonerId", "championName", "teamPosition", "teamId", "win",
+                       "kills", "deaths", "assists")
 
 
 def _field(variant: str, path: str) -> str:
@@ -34,6 +35,7 @@ def _elements(path: str, fields: tuple[str, ...]) -> str:
 _TYPED_PARTICIPANT = f"""
 transform({_elements('info.participants', _PARTICIPANT_FIELDS)}, p -> named_struct(
   'puuid', {text_leaf('p.puuid')},
+  'summoner_id', {text_leaf('p.summonerId')},
   'champion_present', p.championName IS NOT NULL,
   'champion_name', {text_leaf('p.championName')},
   'team_position', coalesce({text_leaf('p.teamPosition')}, ''),
