@@ -5,9 +5,9 @@
 2. An LSH forest: each tree orders the signatures by its own hash functions, so
    a common prefix in a tree means likely similarity.  Prefixes are shortened
    until the trees together reach the target recall at the wanted similarity.
-3. In each tree, every class is paired with the least class under its prefix, one
-   candidate a class, not all pairs.  Sketches discard unlikely ones; what is
-   left ties the classes into groups.
+3. The sketches of all classes under a prefix are compared with each other, in
+   tiles when they are many.  Likely pairs tie the classes into groups; a tile
+   passes on one tie a class, not all pairs.
 4. Within each group the shingle sets of all classes are compared exactly, in
    tiles when the group is large.
 """
@@ -30,6 +30,7 @@ TREES = 16
 DEPTH = 8
 RECALL = 0.9995
 TILE = 256
+SKETCH_TILE = 1_000
 BUCKET_ROWS = 1_500
 _TEXTS_AT_ONCE = 1_000_000
 
@@ -113,15 +114,19 @@ def classify(docs: DataFrame, id_col: str, text_col: str, depth: int) -> DataFra
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(run, CLASSES)
 
 
-def _agreement(a: str, b: str):
-    """Share of equal hash functions between two sketches of 16-bit values."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                get = lambda n: np.stack([np.frombuffer(x.as_buffer(), np.uint16) for x in batch.column(batch.schema.get_field_index(n))])
-                same = (get(a) == get(b)).mean(axis=1)
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(same)], names=["a", "b", "same"])
-    return run
+def tie_sketches(sketches: np.ndarray, agreement: float) -> np.ndarray:
+    """The first row that each row leads to, directly or not, by pairs with at
+    least this share of equal values."""
+    first, left = np.arange(len(sketches)), np.arange(len(sketches))
+    while len(left):
+        root, todo, left = left[0], [left[0]], left[1:]
+        while todo and len(left):
+            same = np.count_nonzero(sketches[left] == sketches[todo.pop()], axis=1)
+            like = same >= agreement * sketches.shape[1]
+            first[left[like]] = root
+            todo.extend(left[like])
+            left = left[~like]
+    return first
 
 
 def compare_sets(sets: list[np.ndarray], weight: np.ndarray, group: np.ndarray, side_a: np.ndarray,
@@ -177,14 +182,22 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "class", "copies", "doc_id", "prefixes", "sketch").dropDuplicates(["class"])
     distinct = cut_lineage(distinct)
 
-    keys = distinct.select("class", F.posexplode("prefixes").alias("tree", "prefix"))
-    heads = keys.groupBy("tree", "prefix").agg(F.min("class").alias("head"), F.count("*").alias("n")).where("n > 1")
-    near = keys.join(heads, ["tree", "prefix"]).where("class <> head").select("class", "head").distinct()
-    sketch = lambda side, name: distinct.select(F.col("class").alias(side), F.col("sketch").alias(name))
-    likely = (near.select(F.col("class").alias("a"), F.col("head").alias("b"))
-              .join(sketch("a", "sketch_a"), "a").join(sketch("b", "sketch_b"), "b").select("a", "b", "sketch_a", "sketch_b")
-              .mapInArrow(_agreement("sketch_a", "sketch_b"), "a long, b long, same double")
-              .where(F.col("same") >= similarity - 0.3))
+    keys = distinct.select("class", F.explode("prefixes").alias("prefix"))
+    shared = keys.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
+    met = cut_lineage(keys.join(shared, "prefix"))
+
+    def tie(table: pa.Table) -> pa.Table:
+        name, prefix = table["class"].to_numpy(), table["prefix"].to_numpy()
+        sketches = np.stack([np.frombuffer(x.as_buffer(), np.uint16) for x in table["sketch"]])
+        root = name.copy()
+        order = np.argsort(prefix, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(prefix[order])) + 1):
+            root[part] = name[part[tie_sketches(sketches[part], similarity - 0.3)]]
+        tied = np.flatnonzero(name != root)
+        return pa.table({"a": name[tied], "b": root[tied]})
+
+    tiles = deal_tiles(met, "prefix", "class", SKETCH_TILE, BUCKET_ROWS).select("task", "class", "prefix")
+    likely = tiles.join(distinct.select("class", "sketch"), "class").groupBy("task").applyInArrow(tie, "a long, b long")
     groups = cut_lineage(connected_components(likely))
 
     members = groups.join(distinct.select(F.col("class").alias("id"), "doc_id", "copies"), "id")

@@ -41,6 +41,17 @@ def test_groups_equal_brute_force(documents):
     assert [found[i] for i in range(len(texts))] == brute_force(texts)
 
 
+def test_near_copies_are_found_among_texts_of_shared_passages(documents):
+    rnd = random.Random(8)
+    words = lambda n: [f"w{rnd.randrange(10**6)}" for _ in range(n)]
+    passages, texts = [(words(12), words(12)) for _ in range(40)], []
+    for _ in range(600):  # any two share about half their passages
+        text = [word for choice in passages for word in rnd.choice(choice)]
+        texts += [" ".join(text), " ".join(text[:-40] + words(40))]
+    found = {r.doc_id: (r.n_links, r.group_id) for r in join_similar(documents(texts)).collect()}
+    assert found == {i: (1, i - i % 2) for i in range(len(texts))}
+
+
 def test_edit_distance_equals_dynamic_programming():
     rnd = random.Random(1)
     for _ in range(300):
