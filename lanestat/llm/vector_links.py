@@ -2,10 +2,11 @@
 
 Clusters are fitted on a bounded sample, and every vector is indexed in its
 two nearest ones, so that close vectors meet in at least one.  Each shard
-builds a graph: every vector keeps those of its nearest neighbours that no
-kept one already leads to (robust pruning), and edges run both ways.  A search
-walks greedily from the shard's medoid towards the query, then widens from
-there and from the query's own place as long as vectors are in range.  Every
+builds a graph: going from near to far, every vector keeps those others to which
+no kept one is closer than itself, and edges run both ways.  So from any vector
+some edge leads closer to any other.  A search walks greedily from the shard's
+medoid towards the query, then widens from there and from the query's own place
+over all vectors that a path to one in range can pass.  Every
 link is verified in double precision.  ``audit_recall`` compares the links with
 a full search.
 """
@@ -26,9 +27,6 @@ SAMPLE = 20_000
 SHARD = 400
 TILE = 800
 BUCKET_ROWS = 1_500
-CANDIDATES, DEGREE, DETOUR = 24, 12, 1.2
-# How far below the wanted similarity a search still goes on.
-SLACK = 0.05
 
 VECTORS = "vec_id long, vector binary"
 LINKS = "vec_id long, n_links long, root long"
@@ -73,24 +71,19 @@ class ShardGraph:
     def __init__(self, x: np.ndarray):
         self.x, n = x, len(x)
         self.medoid = int((x @ x.mean(axis=0)).argmax())
+        near = x @ x.T
+        np.fill_diagonal(near, -2)
+        left, rows = near.copy(), np.arange(n)
         starts, ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for low in range(0, n, 512):
-            near = x[low:low + 512] @ x.T
-            rows = np.arange(len(near))
-            near[rows, low + rows] = -2
-            found = np.argpartition(-near, min(CANDIDATES, n - 1) - 1, axis=1)[:, :CANDIDATES] if n > 1 else np.zeros((len(near), 0), int)
-            away = 1 - np.take_along_axis(near, found, axis=1)
-            between = 1 - np.einsum("qid,qjd->qij", x[found], x[found])
-            away[found == (low + rows)[:, None]] = np.inf
-            for _ in range(min(DEGREE, found.shape[1])):
-                best = away.argmin(axis=1)
-                good = np.isfinite(away[rows, best])
-                starts.append(low + rows[good])
-                ends.append(found[rows, best][good])
-                # Drop the chosen one and those it leads to by a small detour.
-                led = DETOUR * between[rows, best] <= away
-                led[rows, best] = True
-                away[led & good[:, None]] = np.inf
+        while len(rows):
+            best = left.argmax(axis=1)
+            some = left[np.arange(len(rows)), best] > -2
+            left, rows, best = left[some], rows[some], best[some]
+            starts.append(rows)
+            ends.append(best)
+            # Drop the chosen one and those that it is closer to.
+            left[near[best] > near[rows]] = -2
+            left[np.arange(len(rows)), best] = -2
         a, b = np.concatenate(starts), np.concatenate(ends)
         edges = np.unique(np.concatenate([a * n + b, b * n + a]))
         self.to = edges % n
@@ -123,20 +116,22 @@ class ShardGraph:
             better = first[near[first] > best[who[first]]]
             at[who[better]], best[who[better]] = to[better], near[better]
             moving = who[better]
+        # Every step of a path comes closer to its end, so a path to a vector in
+        # range stays within twice that distance; the cosine falls with its square.
+        widest = 1 - 4 * (1 - similarity)
         seen = np.zeros((len(queries), n), bool)
         own = np.arange(len(queries))
         who, to = np.concatenate([own, own]), np.concatenate([queries, at])
         found = []
         while len(who):
-            new = np.unique(who * n + to)
-            who, to = new // n, new % n
-            fresh = ~seen[who, to]
-            who, to = who[fresh], to[fresh]
+            new = np.zeros_like(seen)
+            new[who, to] = True
+            who, to = np.nonzero(new & ~seen)
             seen[who, to] = True
             near = self._near(queries[who], to)
             link = (near >= similarity) & (queries[who] != to)
             found.append((queries[who[link]], to[link]))
-            wide = (near >= similarity - SLACK) | (queries[who] == to)
+            wide = (near >= widest) | (queries[who] == to)
             who, to = self._next(who[wide], to[wide])
         return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 

@@ -1,7 +1,7 @@
 import numpy as np
 
 from lanestat.llm import vector_links
-from lanestat.llm.vector_links import audit_recall, link_vectors
+from lanestat.llm.vector_links import ShardGraph, audit_recall, link_vectors
 
 
 def table(spark, vectors):
@@ -36,5 +36,18 @@ def test_links_equal_brute_force(spark, monkeypatch):
     assert audit_recall(rows, links, every=7) == 1.0
 
 
+def test_search_reaches_neighbouring_tight_clusters():
+    rnd = np.random.RandomState(6)
+    centre = rnd.normal(size=32)
+    centres = [centre, centre + rnd.normal(size=32) * 0.2, rnd.normal(size=32)]
+    x = np.array([c + rnd.normal(size=32) * 0.01 for c in centres for _ in range(60)])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    true = x @ x.T >= 0.95
+    np.fill_diagonal(true, False)
+    assert true[:60, 60:120].all()
+    a, b = ShardGraph(x).search(np.arange(len(x)), 0.95)
+    assert sorted(zip(a, b)) == list(zip(*np.nonzero(true)))
+
+
 def test_empty_table(spark):
     assert link_vectors(table(spark, [[1.0]]).where("false")).count() == 0
