@@ -1,13 +1,14 @@
 """Chat formatting, licences and toxicity on small made-up rows."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from lanestat.llm import chat_format as C
 from lanestat.llm import toxicity
-from lanestat.llm.license_scan import Automaton, license_report, scan_licenses, words_of
+from lanestat.llm.license_scan import TEMPLATES, Automaton, license_report, scan_licenses, scan_text, words_of
 
 
 def test_formatting_reads_back(spark):
@@ -37,6 +38,21 @@ def test_template_automaton(text, last):
     assert Automaton("granted [[hereby]] to {{2}} free").longest(words_of(text), 0) == last
 
 
+def test_licence_texts_count_only_as_a_whole():
+    automata = {label: Automaton(t) for label, t in TEMPLATES.items()}
+    labels = lambda text: [m["label"] for m in scan_text(text, {}, automata)[1]]
+    # The templates' own wording, with an invented holder.
+    text = {label: re.sub(r"\[\[.*?\]\]", "", t).replace("{{12}}", "Some Holder").replace("{{6}}", "its").replace("{{20}}", "some team")
+            for label, t in TEMPLATES.items()}
+    for label in ("mit-text", "isc", "bsd-2-clause", "bsd-3-clause", "bsd-4-clause"):
+        assert labels(text[label]) == [label]
+    json_licence = text["mit-text"].replace("THE SOFTWARE IS", "The Software shall be used for Good, not Evil. THE SOFTWARE IS")
+    zero_bsd = text["isc"].replace(", provided that the above copyright notice and this permission notice appear in all copies", "")
+    assert zero_bsd != text["isc"] and json_licence != text["mit-text"]
+    assert labels(json_licence) == labels(zero_bsd) == []
+    assert labels(text["mit-text"][:200]) == labels(text["bsd-3-clause"][:300]) == []
+
+
 def test_license_report(documents):
     texts = ["x\nLicensed under the Apache License, Version 2.0.", "the MIT-license and CC BY, cc by", "apache licenses", None, ""]
     found = {r.doc_id: tuple(r)[1:] for r in license_report(scan_licenses(documents(texts))).collect()}
