@@ -1,7 +1,8 @@
 """Near-duplicate vectors through a flat graph, built and searched in shards.
 
 Clusters are fitted on a bounded sample, and every vector is indexed in its
-two nearest ones, so that close vectors meet in at least one.  Each shard
+two nearest ones, so that close vectors meet in at least one.  Clusters that part
+close vectors of the sample are joined to one shard.  Each shard
 builds a graph: going from near to far, every vector keeps those others to which
 no kept one is closer than itself, and edges run both ways.  So from any vector
 some edge leads closer to any other.  A search walks greedily from the shard's
@@ -48,8 +49,22 @@ def unit_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>")).mapInArrow(run, VECTORS)
 
 
-def fit_centres(vectors: DataFrame, number: int, sample: int = SAMPLE, steps: int = 6) -> dict[int, np.ndarray]:
-    """Spherical k-means on at most ``sample`` vectors, apart for each dimension."""
+def join_clusters(x: np.ndarray, centre: np.ndarray, similarity: float) -> np.ndarray:
+    """The shard of every cluster: one for all clusters that part vectors in range."""
+    two = np.concatenate([np.argsort(-(x[low:low + 512] @ centre.T), axis=1)[:, :2] for low in range(0, len(x), 512)])
+    parted = np.zeros((len(centre), len(centre)), bool)
+    for low in range(0, len(x) if len(centre) > 2 else 0, 512):
+        a, b = np.nonzero(x[low:low + 512] @ x.T >= similarity)
+        a, b = two[low + a], two[b]
+        apart = (a[:, 0] != b[:, 0]) & (a[:, 0] != b[:, -1]) & (a[:, -1] != b[:, 0]) & (a[:, -1] != b[:, -1])
+        parted[a[apart, 0], b[apart, 0]] = True
+    return local_components(len(centre), *np.nonzero(parted))
+
+
+def fit_centres(vectors: DataFrame, number: int, similarity: float, sample: int = SAMPLE,
+                steps: int = 6) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Centres and their shards, apart for each dimension: spherical k-means on
+    at most ``sample`` vectors."""
     rows = vectors.orderBy(F.xxhash64("vector"), "vec_id").limit(sample).select("vector").collect()
     centres = {}
     for size in {len(r.vector) for r in rows}:
@@ -61,7 +76,7 @@ def fit_centres(vectors: DataFrame, number: int, sample: int = SAMPLE, steps: in
             np.add.at(total, nearest, x)
             norm = np.linalg.norm(total, axis=1, keepdims=True)
             centre = np.where(norm > 1e-9, total / np.maximum(norm, 1e-9), centre)
-        centres[size] = centre
+        centres[size] = centre, join_clusters(x, centre, similarity)
     return centres
 
 
@@ -149,7 +164,7 @@ def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
     units = cut_lineage(unit_vectors(rows, id_col, vector_col))
     equal = cut_lineage(units.where("vector is not null").groupBy("vector").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
-    centres = fit_centres(equal, max(1, equal.count() // SHARD))
+    centres = fit_centres(equal, max(1, equal.count() // SHARD), similarity)
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,8 +172,8 @@ def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
             for vector in batch.column(0):
                 x = np.frombuffer(vector.as_buffer())
                 if len(x) * 8 in centres:
-                    near = centres[len(x) * 8] @ x
-                    out.append([(len(x) << 32) + int(c) for c in np.sort(np.argsort(-near)[:2])])
+                    centre, shards = centres[len(x) * 8]
+                    out.append([(len(x) << 32) + int(c) for c in np.unique(shards[np.argsort(-(centre @ x))[:2]])])
                 else:
                     out.append([len(x) << 32])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.list_(pa.int64()))],

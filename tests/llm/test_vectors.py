@@ -49,5 +49,14 @@ def test_search_reaches_neighbouring_tight_clusters():
     assert sorted(zip(a, b)) == list(zip(*np.nonzero(true)))
 
 
+def test_large_group_of_near_copies_stays_whole(spark):
+    rnd = np.random.RandomState(7)
+    x = (rnd.normal(size=64) + rnd.normal(size=(4_000, 64)) * 0.2).astype(np.float32)
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert true.mean() > 1_000
+    assert [r.n_links for r in link_vectors(table(spark, x)).orderBy("vec_id").collect()] == true.tolist()
+
+
 def test_empty_table(spark):
     assert link_vectors(table(spark, [[1.0]]).where("false")).count() == 0
