@@ -2,9 +2,9 @@
 
 1. Each text becomes the set of its five-word shingles and a MinHash
    signature.  Texts with the same set form a class; one of them stands for all.
-2. An LSH forest: each tree orders the signatures by its own hash functions, so
-   a common prefix in a tree means likely similarity.  Prefixes are shortened
-   until the trees together reach the target recall at the wanted similarity.
+2. LSH banding: each tree has its own hash functions, and a common prefix of their
+   values means likely similarity.  All trees use one prefix length, the longest
+   with which they together reach the target recall at the wanted similarity.
 3. The sketches of all classes under a prefix are compared with each other, in
    tiles when they are many.  Likely pairs tie the classes into groups; a tile
    passes on one tie a class, not all pairs.
