@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lanestat.llm import (chat_format, decontaminate, license_scan, main_text, ngram_join, packing,
-                          substring_dedup, suffix_dedup, toxicity, vector_links)
+                          substring_dedup, suffix_dedup, token_links, toxicity, url_filter, vector_codes, vector_links)
+
+# Hosts and paths that pages may or may not come from.
+SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -88,3 +91,23 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page and its length."""
     found = main_text.extract_main_text(table(spark, tables_dir, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page may be used, by ``SITE_RULES`` and the page's aliases."""
+    return url_filter.judge_pages(table(spark, tables_dir, "pages"), SITE_RULES)
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers go together, for every document.
+
+    The tokenizer files are found through the environment variable TOKENIZER_DIR.
+    """
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_links.align_tokenizers(table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                        os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def vector_code_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short codes of all embeddings and the error they leave."""
+    return vector_codes.compress_vectors(table(spark, tables_dir, "embeddings"))
