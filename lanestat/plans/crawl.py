@@ -46,7 +46,9 @@ class CrawlInputs:
 
     def __init__(self, spark: SparkSession, tables_dir: str,
                  as_of: dt.datetime | str | None = None,
-                 extra_state: DataFrame | None = None):
+                 own_state: DataFrame | None = None):
+        """``own_state``: the newest snapshots of earlier runs into the same
+        output, complete in themselves."""
         self.spark = spark
         self.as_of = resolve_as_of(spark, tables_dir, as_of)
         self.run_date = X.utc_date(self.as_of)
@@ -55,15 +57,15 @@ class CrawlInputs:
         self.history = read_table(spark, tables_dir, "match_history")
         self.requests = read_table(spark, tables_dir, "api_requests")
         self.files = read_table(spark, tables_dir, "match_files")
-        state = read_table(spark, tables_dir, "state_files")
-        if extra_state is not None:
-            state = state.unionByName(extra_state)
-        self.state = state
+        self.state = read_table(spark, tables_dir, "state_files")
+        self.own_state = own_state
 
     def roster(self) -> DataFrame:
         return X.union_rosters(self.ladder, self.run_date)
 
     def cache(self) -> DataFrame:
+        if self.own_state is not None:
+            return X.load_identity_cache(self.own_state)
         return X.load_identity_cache(self.state, self.as_of)
 
     def lookups(self) -> DataFrame:
@@ -84,8 +86,9 @@ class CrawlInputs:
     def candidates(self) -> DataFrame:
         return X.distinct_match_ids(self.recent())
 
-    def ledger(self) -> DataFrame:
-        return X.load_ledger(self.state, self.as_of)
+    def ledger(self, every_snapshot: bool = False) -> DataFrame:
+        known = X.load_ledger(self.state, None if every_snapshot else self.as_of)
+        return known if self.own_state is None else known.union(X.load_ledger(self.own_state)).distinct()
 
     def new_ids(self, ledger: DataFrame | None = None) -> DataFrame:
         return X.new_match_ids(self.candidates(), self.ledger() if ledger is None else ledger)

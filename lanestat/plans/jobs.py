@@ -23,7 +23,7 @@ from lanestat.operators import reports as P
 from lanestat.operators import stats as S
 from lanestat.plans.crawl import CrawlInputs, run_start
 from lanestat.plans.raw_zone import latest_run_dir, report_time
-from lanestat.session import new_run_folder, work_dir
+from lanestat.session import new_run_folder, path_exists, work_dir
 from lanestat.sources.documents import parse_match_files
 from lanestat.sources.tables import read_table
 
@@ -235,19 +235,24 @@ def cache_snapshot(cache: DataFrame, shards: int, written_at: dt.datetime) -> Da
                     X.ts_lit(written_at).alias("written_at"), "body"))
 
 
-def _land(c: CrawlInputs, landing: DataFrame, output: str, batch: int) -> None:
-    """Write the landed payloads under their run date and batch.
+def store_payloads(c: CrawlInputs, landing: DataFrame, output: str) -> None:
+    """Write the landed payloads that ``output`` lacks under their run date.
 
-    The batch number is that of the state snapshots already committed: a retry
-    after a crash finds the same number and replaces its own files, a later
-    run on the same day adds new ones.
+    Each call writes a batch of its own, named by the matches it holds: a retry
+    after a crash replaces its own files, and a later call adds to them.
     """
-    payloads = (c.files.filter(F.col("run_dir") == c.run_date.isoformat())
-                .withColumn("match_id", X.match_id_of_file(F.col("file_name")))
-                .join(landing.filter(F.col("landed")).select("match_id"), "match_id", "left_semi")
-                .select("match_id", "body"))
-    payloads.write.mode("overwrite").parquet(
-        f"{output}/raw/run_date={c.run_date.isoformat()}/batch={batch}")
+    folder = f"{output}/raw/run_date={c.run_date.isoformat()}"
+    ids = landing.filter(F.col("landed")).select("match_id")
+    if path_exists(c.spark, folder):
+        stored = c.spark.read.schema("match_id string, body string, batch string").parquet(folder)
+        ids = ids.join(stored.select("match_id"), "match_id", "left_anti")
+    ids = ids.checkpoint()
+    number, name = ids.agg(F.count("*"), F.bit_xor(F.xxhash64("match_id"))).first()
+    if number:
+        payloads = (c.files.filter(F.col("run_dir") == c.run_date.isoformat())
+                    .withColumn("match_id", X.match_id_of_file(F.col("file_name")))
+                    .join(ids, "match_id", "left_semi").select("match_id", "body"))
+        payloads.write.mode("overwrite").parquet(f"{folder}/batch={number}-{name & (1 << 64) - 1:016x}")
 
 
 def crawl_run(spark: SparkSession, tables_dir: str, as_of=None, output: str | None = None,
@@ -264,19 +269,17 @@ def crawl_run(spark: SparkSession, tables_dir: str, as_of=None, output: str | No
     output = output or new_run_folder(spark, "crawl_run")
     work_dir(spark)
     state_path = f"{output}/state"
-    own_state = _read_state(spark, state_path)
-    c = CrawlInputs(spark, tables_dir, as_of,
-                    extra_state=None if own_state is None else own_state.drop("batch"))
+    batch, own_state = _newest_state(spark, state_path)
+    c = CrawlInputs(spark, tables_dir, as_of, own_state)
     if rebuild:
-        ledger = X.rebuild_ledger(X.load_ledger(c.state), c.files).select("match_id")
+        ledger = X.rebuild_ledger(c.ledger(every_snapshot=True), c.files).select("match_id")
     else:
         ledger = c.ledger()
     landing = c.landing(ledger)
     landing = landing.checkpoint()
     nothing_new = landing.isEmpty()
-    batch = 0 if own_state is None else own_state.select("batch").distinct().count()
     if not nothing_new:
-        _land(c, landing, output, batch)
+        store_payloads(c, landing, output)
     # Looked-up identities and a recovered ledger are kept even when no match is new.
     new_ledger = X.update_ledger(ledger, landing)
     cache = X.update_identity_cache(c.cache(), c.misses(), c.lookups())
@@ -314,12 +317,16 @@ def write_state(ledger: DataFrame | None, cache: DataFrame | None, c: CrawlInput
     snapshots.write.mode("overwrite").parquet(path)
 
 
-def _read_state(spark: SparkSession, path: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return None
-    return spark.read.schema("path string, written_at timestamp, body string, batch int").parquet(path)
+def _newest_state(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
+    """The number of the next state batch, and the snapshots of the newest one.
+
+    Every batch is complete, so earlier ones no longer count.
+    """
+    if not path_exists(spark, path):
+        return 0, None
+    state = spark.read.schema("path string, written_at timestamp, body string, batch int").parquet(path)
+    newest = state.agg(F.max("batch")).first()[0]
+    return (0, None) if newest is None else (newest + 1, state.filter(F.col("batch") == newest).drop("batch"))
 
 
 def incremental_ingest(spark: SparkSession, tables_dir: str, as_of=None,
@@ -375,7 +382,7 @@ def land_raw_matches(spark: SparkSession, tables_dir: str, as_of=None, output: s
     work_dir(spark)
     c = CrawlInputs(spark, tables_dir, as_of)
     landing = c.landing().checkpoint()
-    _land(c, landing, output, 0)
+    store_payloads(c, landing, output)
     landing.agg(F.count_if(~F.col("landed")).alias("skipped_matches")).write.mode("overwrite").parquet(f"{output}/counts")
     return landing
 

@@ -520,6 +520,20 @@ LEFT JOIN (SELECT target AS match_id, arg_max(status, (requested_at, request_id)
 WHERE h.match_id NOT IN (SELECT match_id FROM classified
                          WHERE reason IS NULL AND match_id IS NOT NULL)"""
 
+CONTINUOUS_INGEST_SQL = _with(_LEDGER_CTE.format(as_of="TIMESTAMPTZ '2026-07-20 06:00:00+00'")) + """,
+listed AS (
+  SELECT match_id, min(listed_at) AS first_listed FROM match_history
+  WHERE queue_id = 420 AND game_start BETWEEN listed_at - INTERVAL 7 DAY AND listed_at
+    AND match_id NOT IN (SELECT match_id FROM ledger WHERE match_id IS NOT NULL)
+  GROUP BY match_id
+),
+payloads AS (
+  SELECT file_name, run_dir, row_number() OVER (PARTITION BY file_name ORDER BY modified_at, run_dir) AS place
+  FROM match_files WHERE body <> '' AND regexp_full_match(run_dir, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+)
+SELECT match_id, first_listed, run_dir IS NOT NULL AS landed, run_dir
+FROM listed LEFT JOIN payloads ON file_name = match_id || '.json' AND place = 1"""
+
 SCAN_RAW_TABLE_SQL = """
 SELECT match_id, info, loaded_at,
        coalesce(json_valid(info) AND json_type(info::JSON) = 'OBJECT', false) AS info_valid
@@ -673,4 +687,5 @@ def reference_queries() -> dict[str, str]:
         "player_role_history": PLAYER_ROLE_HISTORY_SQL,
         "mart_incremental_refresh": MART_INCREMENTAL_REFRESH_SQL,
         "warehouse_tests": WAREHOUSE_TESTS_SQL,
+        "continuous_ingest": CONTINUOUS_INGEST_SQL,
     }

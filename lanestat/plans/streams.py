@@ -9,11 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanestat.plans.crawl import load_ledger
 from lanestat.session import new_run_folder
-from lanestat.sources.tables import table_path
+from lanestat.sources.tables import read_table, table_path
 from lanestat.streaming import jobs as J
+from lanestat.streaming.ingest import ContinuousIngest
 from lanestat.streaming.merge import MatchTable
 
+# When the ledger was written from which continuous landing goes on.
+INGEST_START = "2026-07-20T06:00:00Z"
+
 
 def stream_source(tables_dir: str, name: str) -> str:
     """Source path of a landed table for the file stream source, which needs
@@ -67,3 +72,11 @@ def stream_warehouse_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MatchTable(spark, f"{run}/table").read()
 
 
+def continuous_ingest(spark: SparkSession, tables_dir: str, ledger_as_of: str = INGEST_START) -> DataFrame:
+    """Land the matches of streamed listings, beginning with the crawler's ledger
+    as it stood at ``ledger_as_of``."""
+    ingest = ContinuousIngest(spark, new_run_folder(spark, "continuous_ingest"))
+    ingest.begin(load_ledger(spark, tables_dir, ledger_as_of))
+    listings = J.read_table_stream(spark, stream_source(tables_dir, "match_history"), "match_history")
+    J.await_all(ingest.start(listings, read_table(spark, tables_dir, "match_files")))
+    return ingest.outcome()

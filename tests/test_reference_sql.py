@@ -5,10 +5,10 @@ import os
 import pytest
 from oracle import diff, duck, duck_rows, spark_rows
 
-from lanestat.plans import crawl, jobs, raw_zone, warehouse
+from lanestat.plans import crawl, jobs, raw_zone, streams, warehouse
 from lanestat.plans.reference_sql import reference_queries
 
-MODULES = (raw_zone, crawl, warehouse, jobs)
+MODULES = (raw_zone, crawl, warehouse, jobs, streams)
 
 
 def plan(name):
