@@ -78,11 +78,6 @@ def patch_minor(patch: Column) -> Column:
     return F.when(major.isNotNull(), minor)
 
 
-def patch_order_key(patch: Column) -> Column:
-    """Sort key that orders patches by integer (major, minor): 16.9 < 16.10."""
-    return F.struct(patch_major(patch).alias("major"), patch_minor(patch).alias("minor"))
-
-
 def int_div(a: Column, b: Column) -> Column:
     """Exact integer division of non-negative longs (floor)."""
     return ((a - a % b) / b).cast("long")

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanestat.config import LOOKBACK_DAYS, MATCHES_PER_PLAYER, RANKED_SOLO_QUEUE, TIERS
+from lanestat.config import LOOKBACK_DAYS, MATCHES_PER_PLAYER, MIN_GAME_DURATION_S, RANKED_SOLO_QUEUE, TIERS
 from lanestat.functions.expressions import is_run_dir
 
 # Parts into which a player's listings are dealt before ranking.
@@ -328,3 +328,29 @@ def unlanded_matches(history: DataFrame, valid_docs: DataFrame, requests: DataFr
             .join(last_match_requests(requests).withColumnRenamed("status", "last_status"),
                   "match_id", "left")
             .select("match_id", "players", "first_listed", "last_status"))
+
+
+LINEAGE_STEPS = ["fetched", "landed", "valid", "counted", "loaded"]
+
+
+def match_lineage(history: DataFrame, requests: DataFrame, docs: DataFrame, loads: DataFrame,
+                  queue: int = RANKED_SOLO_QUEUE) -> DataFrame:
+    """Which steps from listing to warehouse each match has passed, and the first
+    that it has not.
+
+    Every source gives rows with the steps it can tell of; they meet in one
+    aggregation, so that a match counts whichever source knows it.
+    """
+    def passed(rows: DataFrame, match_id: Column, **steps: Column) -> DataFrame:
+        return rows.select(match_id.alias("match_id"), *[steps.get(s, F.lit(False)).alias(s) for s in ["listed", *LINEAGE_STEPS]])
+
+    yes, valid = F.lit(True), F.col("reason").isNull()
+    counts = valid & (F.col("game_duration") >= MIN_GAME_DURATION_S) & F.exists("participants", lambda p: p["team_position"] != "")
+    rows = passed(history.filter(F.col("queue_id") == F.lit(queue)), F.col("match_id"), listed=yes)
+    for other in (passed(requests.filter(F.col("endpoint") == "match"), F.col("target"), fetched=F.col("status") == 200),
+                  passed(docs.filter(is_run_dir(F.col("run_dir"))), match_id_of_file(F.col("file_name")),
+                         landed=F.col("size_bytes") > 0, valid=valid, counted=F.coalesce(counts, F.lit(False))),
+                  passed(loads.filter(F.col("match_id").isNotNull()), F.col("match_id"), loaded=yes)):
+        rows = rows.unionByName(other)
+    found = rows.groupBy("match_id").agg(*[F.bool_or(s).alias(s) for s in ["listed", *LINEAGE_STEPS]])
+    return found.withColumn("lost_at", F.coalesce(*[F.when(~F.col(s), F.lit(s)) for s in LINEAGE_STEPS]))

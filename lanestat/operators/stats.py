@@ -63,7 +63,12 @@ def counts_of(base: DataFrame, picks_per_match: int = 1, by: tuple[str, ...] = (
             .agg(F.count_if(F.col("is_match") & F.col("match_id").isNotNull()).alias("patch_matches"),
                  F.collect_list(F.when(~F.col("is_match"), group)).alias("groups"))
             .select(*by, "patch", "patch_matches", F.inline("groups"))
-            .withColumn("picks_per_match", F.lit(picks_per_match).cast("long"))
+            .transform(with_rates, picks_per_match))
+
+
+def with_rates(counts: DataFrame, picks_per_match: int = 1) -> DataFrame:
+    """Add win rate, pick rate and KDA to sums per group and ``patch_matches``."""
+    return (counts.withColumn("picks_per_match", F.lit(picks_per_match).cast("long"))
             .withColumn("win_rate", F.col("wins") / F.col("games_played"))
             .withColumn("pick_rate", F.col("games_played")
                         / (F.col("picks_per_match") * F.col("patch_matches")))
@@ -199,3 +204,16 @@ def approx_kda_quantiles(valid: DataFrame, accuracy: int = 1000) -> DataFrame:
                  F.percentile_approx("game_kda", [0.5, 0.9], accuracy).alias("q"))
             .select("champion_name", "team_position", "patch", "games",
                     F.col("q")[0].alias("kda_p50"), F.col("q")[1].alias("kda_p90")))
+
+
+def unique_counts_over_runs(summaries: DataFrame) -> DataFrame:
+    """Estimated distinct matches and players of every range of runs.
+
+    ``summaries`` has one row of sketches per run folder.  Going from a range's
+    first run to later ones, each sketch is united with the ones before it.
+    """
+    last = summaries.select(F.col("run_dir").alias("to_run"), "matches", "players")
+    pairs = summaries.select(F.col("run_dir").alias("from_run")).join(last, F.col("from_run") <= F.col("to_run"))
+    so_far = Window.partitionBy("from_run").orderBy("to_run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    estimate = lambda name: F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).cast("double").alias(name)
+    return pairs.select("from_run", "to_run", F.count(F.lit(1)).over(so_far).alias("runs"), estimate("matches"), estimate("players"))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from lanestat import config
 from lanestat.operators import discovery as X
+from lanestat.operators import identities as I
+from lanestat.session import work_dir
 from lanestat.sources.tables import read_table
 
 
@@ -161,3 +163,19 @@ def unlanded_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.unlanded_matches(read_table(spark, tables_dir, "match_history"),
                               valid_documents(documents(spark, tables_dir)),
                               read_table(spark, tables_dir, "api_requests"))
+
+
+def match_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each ranked match came from listing to warehouse."""
+    from lanestat.plans.raw_zone import documents
+    return X.match_lineage(read_table(spark, tables_dir, "match_history"), read_table(spark, tables_dir, "api_requests"),
+                           documents(spark, tables_dir), read_table(spark, tables_dir, "raw_matches"))
+
+
+def player_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The player behind every summoner id and puuid that was ever landed."""
+    from lanestat.plans.raw_zone import documents
+    work_dir(spark)
+    pairs = I.identity_pairs(read_table(spark, tables_dir, "ladder_entries"), read_table(spark, tables_dir, "state_files"),
+                             read_table(spark, tables_dir, "summoner_lookups"), documents(spark, tables_dir)).checkpoint()
+    return I.player_identity_groups(pairs)

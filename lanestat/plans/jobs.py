@@ -21,15 +21,19 @@ from lanestat.operators import documents as D
 from lanestat.operators import ranking as R
 from lanestat.operators import reports as P
 from lanestat.operators import stats as S
-from lanestat.plans.crawl import CrawlInputs, run_start
+from lanestat.plans.crawl import CrawlInputs, latest_run_date, run_start
 from lanestat.plans.raw_zone import latest_run_dir, report_time
 from lanestat.session import new_run_folder, path_exists, work_dir
+from lanestat.sources.document_store import DocumentStore
 from lanestat.sources.documents import parse_match_files
 from lanestat.sources.tables import read_table
 
 FLAT_COLUMNS = ["team_position", "rank", "champion", "games", "wins", "win_rate", "pick_rate",
                 "avg_kda", "patch"]
 
+AUDIT_METRICS = ["entries_challenger", "entries_grandmaster", "ids_total", "ids_processed", "ids_new", "files",
+                 "malformed_files", "rows_parsed", "rows_filtered", "stat_groups", "patches", "champions"]
+
 
 class GateFailed(RuntimeError):
     """More than the allowed share of a batch's files is malformed."""
@@ -55,15 +59,18 @@ def _per_run(docs: DataFrame, by: tuple[str, ...]):
     return base, counts, patch, ranked
 
 
-def run_report(spark: SparkSession, files: DataFrame, output: str,
-               as_of: dt.datetime) -> DataFrame:
-    """Report job over one run's files.
+def run_report(spark: SparkSession, files: DataFrame, output: str, as_of: dt.datetime) -> DataFrame:
+    """Report job over one run's landed files; see :func:`report_documents`."""
+    return report_documents(_parsed(files), output, as_of)
+
+
+def report_documents(docs: DataFrame, output: str, as_of: dt.datetime) -> DataFrame:
+    """Report job over one run's parsed documents, which are read several times.
 
     Gate first (no write before it), fail when nothing valid remains, then
     write the quarantine list, the summary, the top and the by-role
     reports.  Returns the by-role report in flat form.
     """
-    docs = _parsed(files)
     failed = [r.run_dir for r in D.malformed_gate(docs).filter(~F.col("passed")).collect()]
     if failed:
         raise GateFailed(f"malformed share above the limit in {sorted(failed)}")
@@ -77,39 +84,38 @@ def run_report(spark: SparkSession, files: DataFrame, output: str,
     P.write_report(P.champions_by_role_report(ranked), f"{output}/champions_by_role")
     flat = P.flat_report(ranked)
     flat.write.mode("overwrite").parquet(f"{output}/ranked_flat")
-    return spark.read.parquet(f"{output}/ranked_flat").select(*FLAT_COLUMNS)
+    return docs.sparkSession.read.parquet(f"{output}/ranked_flat").select(*FLAT_COLUMNS)
 
 
 def meta_report(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
-                output: str | None = None) -> DataFrame:
+                output: str | None = None, store: DocumentStore | None = None) -> DataFrame:
     """The report job for one run folder (default: the latest crawl run's
-    date).  Other folders are ignored, so statistics are per run."""
+    date).  Other folders are ignored, so statistics are per run.  With a
+    ``store`` of parsed documents nothing is parsed again."""
     if run_dir is None:
-        from lanestat.plans.crawl import latest_run_date
         run_dir = latest_run_date(spark, tables_dir).isoformat()
-    files = read_table(spark, tables_dir, "match_files").filter(F.col("run_dir") == run_dir)
-    run_date = dt.date.fromisoformat(run_dir) if is_date(run_dir) else dt.date.today()
-    return run_report(spark, files, output or new_run_folder(spark, "meta_report"),
-                      report_time(run_date))
+    output = output or new_run_folder(spark, "meta_report")
+    if store is None:
+        store = DocumentStore(spark, new_run_folder(spark, "documents"))
+        store.refresh(read_table(spark, tables_dir, "match_files").filter(F.col("run_dir") == run_dir))
+    docs = store.documents(run_dir)
+    return report_documents(docs, output, report_time(run_date_of(docs, run_dir)))
 
 
-def is_date(text: str) -> bool:
+def run_date_of(docs: DataFrame, run_dir: str) -> dt.date:
+    """The date that a run folder names; that of its newest file if it names none."""
     try:
-        dt.date.fromisoformat(text)
-        return True
+        return dt.date.fromisoformat(run_dir)
     except ValueError:
-        return False
+        newest = docs.agg(F.unix_seconds(F.max("modified_at"))).first()[0]
+        return dt.datetime.fromtimestamp(newest or 0, dt.timezone.utc).date()
 
 
-def replay_latest_partition(spark: SparkSession, tables_dir: str,
-                            output: str | None = None) -> DataFrame:
+def replay_latest_partition(spark: SparkSession, tables_dir: str, output: str | None = None,
+                            store: DocumentStore | None = None) -> DataFrame:
     """Rerun the report job on the newest run-date-shaped folder."""
-    files = read_table(spark, tables_dir, "match_files")
-    run_dir = latest_run_dir(files)
-    run_date = dt.date.fromisoformat(run_dir) if is_date(run_dir) else dt.date.today()
-    return run_report(spark, files.filter(F.col("run_dir") == run_dir),
-                      output or new_run_folder(spark, "replay_latest_partition"),
-                      report_time(run_date))
+    run_dir = latest_run_dir(read_table(spark, tables_dir, "match_files"))
+    return meta_report(spark, tables_dir, run_dir, output or new_run_folder(spark, "replay_latest_partition"), store)
 
 
 def backfill_runs(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -173,28 +179,16 @@ def run_audit(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("ids_total"),
                 F.count_if(F.col("processed").isNotNull()).alias("ids_processed"),
                 F.count_if(F.col("processed").isNull()).alias("ids_new")))
-    docs = parse_match_files(c.files.filter(F.col("run_dir") == folder))
-    files = docs.agg(F.count(F.lit(1)).alias("files"),
-                     F.count_if(F.col("reason").isNotNull()).alias("malformed_files"))
-    parsed = D.flatten_participants(docs)
-    rows = parsed.agg(F.count(F.lit(1)).alias("rows_parsed"),
-                      F.count_if(~((F.col("game_duration") >= config.MIN_GAME_DURATION_S)
-                                   & (F.col("team_position") != ""))).alias("rows_filtered"))
-    stats = S.champion_stats(D.filter_valid(parsed)).agg(
+    # Files and participants are counted while the run's documents are stored.
+    store = DocumentStore(spark, new_run_folder(spark, "run_audit"))
+    counts = store.refresh(c.files.filter(F.col("run_dir") == folder))
+    stats = S.champion_stats(D.filter_valid(D.flatten_participants(store.documents(folder)))).agg(
         F.count(F.lit(1)).alias("stat_groups"),
         F.count_distinct("patch").alias("patches"),
         F.count_distinct("champion_name").alias("champions"))
-    one = F.lit(1).alias("_one")
-    joined = roster.select("*", one)
-    for part in (ids, files, rows, stats):
-        joined = joined.join(part.select("*", one), "_one")
-    metrics = ["entries_challenger", "entries_grandmaster", "ids_total", "ids_processed",
-               "ids_new", "files", "malformed_files", "rows_parsed", "rows_filtered",
-               "stat_groups", "patches", "champions"]
-    stacked = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"),
-                                           F.coalesce(F.col(m).cast("long"), F.lit(0))
-                                           .alias("value")) for m in metrics]))
-    return joined.select(stacked.alias("m")).select("m.metric", "m.value")
+    for part in (roster, ids, stats):
+        counts |= part.first().asDict()
+    return spark.createDataFrame([(name, counts[name]) for name in AUDIT_METRICS], "metric string, value long")
 
 
 # ---------------------------------------------------------------- crawl runs

@@ -21,10 +21,14 @@ from lanestat.operators import pairings as C
 from lanestat.operators import ranking as R
 from lanestat.operators import reports as P
 from lanestat.operators import stats as S
+from lanestat.sources.document_store import DocumentStore
 from lanestat.sources.documents import parse_match_files
 from lanestat.session import new_run_folder, work_dir
 from lanestat.sources.tables import read_table
 
+# When the stored documents were brought up to date last.
+LAST_REFRESH = "2026-07-20T08:00:00+00:00"
+
 
 class NoRunFolder(RuntimeError):
     """No folder of run-date shape exists in the raw zone."""
@@ -249,3 +253,27 @@ def win_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Side win probabilities from compositions, with a held-out part."""
     from lanestat.operators.models import win_prediction_model as fit
     return fit(chosen_valid_rows(spark, tables_dir))
+
+
+def participant_store_refresh(spark: SparkSession, tables_dir: str, refreshed_at: str = LAST_REFRESH,
+                              location: str | None = None) -> DataFrame:
+    """Bring the stored documents up to date; returns what happened to each run.
+
+    The store at ``location`` is first brought to the state of ``refreshed_at``,
+    which takes no work if it is there already.
+    """
+    store = DocumentStore(spark, location or new_run_folder(spark, "documents"))
+    files = read_table(spark, tables_dir, "match_files")
+    since = dt.datetime.fromisoformat(refreshed_at)
+    store.refresh(files, since)
+    store.refresh(files)
+    return store.changes(since)
+
+
+def unique_counts_over_runs(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Distinct matches and players over every range of runs, from one summary for
+    each run folder."""
+    store = DocumentStore(spark, location or new_run_folder(spark, "documents"))
+    store.refresh(read_table(spark, tables_dir, "match_files"))
+    store.summarise()
+    return S.unique_counts_over_runs(store.summaries())

@@ -136,6 +136,26 @@ FILTER_VALID_SQL = _with(DOCUMENTS_CTE) + """
 SELECT run_dir, file_name, participant_index, match_id, champion_name, team_position, win,
        kills, deaths, assists, game_duration, patch FROM valid"""
 
+PARTICIPANT_STORE_REFRESH_SQL = _with(DOCUMENTS_CTE) + """,
+counted AS (
+  SELECT run_dir, modified_at > TIMESTAMPTZ '2026-07-20 08:00:00+00' AS is_new,
+         CASE WHEN reason IS NULL THEN n_participants ELSE 0 END AS n
+  FROM classified
+)
+SELECT run_dir, CASE WHEN bool_and(is_new) THEN 'added' WHEN bool_or(is_new) THEN 'updated' ELSE 'kept' END AS action,
+       count(*) AS files, count(*) FILTER (WHERE is_new) AS new_files,
+       coalesce(sum(n) FILTER (WHERE NOT is_new), 0)::BIGINT AS rows_before, sum(n)::BIGINT AS rows_after
+FROM counted GROUP BY run_dir"""
+
+# Exact counts; the query's are estimates.
+UNIQUE_COUNTS_OVER_RUNS_SQL = _with(DOCUMENTS_CTE) + """,
+runs AS (SELECT DISTINCT run_dir FROM match_files WHERE regexp_full_match(run_dir, '[0-9]{4}-[0-9]{2}-[0-9]{2}'))
+SELECT a.run_dir AS from_run, b.run_dir AS to_run, count(DISTINCT r.run_dir) AS runs, count(DISTINCT match_id) AS matches,
+       count(DISTINCT nullif(puuid, '')) AS players
+FROM runs a JOIN runs b ON a.run_dir <= b.run_dir JOIN runs r ON r.run_dir BETWEEN a.run_dir AND b.run_dir
+LEFT JOIN valid v ON v.run_dir = r.run_dir
+GROUP BY ALL"""
+
 DERIVE_PATCH_SQL = _with(DOCUMENTS_CTE) + """
 SELECT run_dir, file_name, match_id, game_version, patch,
        CASE WHEN ok THEN TRY_CAST(split_part(patch, '.', 1) AS INT) END AS major,
@@ -534,6 +554,47 @@ payloads AS (
 SELECT match_id, first_listed, run_dir IS NOT NULL AS landed, run_dir
 FROM listed LEFT JOIN payloads ON file_name = match_id || '.json' AND place = 1"""
 
+MATCH_LINEAGE_SQL = _with(DOCUMENTS_CTE) + """,
+files AS (
+  SELECT regexp_replace(c.file_name, '\\.json$', '') AS match_id, c.body <> '' AS landed, c.reason IS NULL AS valid,
+         (c.run_dir, c.file_name) IN (SELECT (run_dir, file_name) FROM valid) AS counted
+  FROM classified c WHERE regexp_full_match(c.run_dir, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+),
+ids AS (
+  SELECT match_id FROM match_history WHERE queue_id = 420 UNION SELECT target FROM api_requests WHERE endpoint = 'match'
+  UNION SELECT match_id FROM files UNION SELECT match_id FROM raw_matches WHERE match_id IS NOT NULL
+),
+f AS (SELECT match_id, bool_or(landed) AS landed, bool_or(valid) AS valid, bool_or(counted) AS counted FROM files GROUP BY match_id),
+steps AS (
+  SELECT match_id, match_id IN (SELECT match_id FROM match_history WHERE queue_id = 420) AS listed,
+         match_id IN (SELECT target FROM api_requests WHERE endpoint = 'match' AND status = 200) AS fetched,
+         coalesce(landed, false) AS landed, coalesce(valid, false) AS valid, coalesce(counted, false) AS counted,
+         match_id IN (SELECT match_id FROM raw_matches WHERE match_id IS NOT NULL) AS loaded
+  FROM ids LEFT JOIN f USING (match_id)
+)
+SELECT *, CASE WHEN NOT fetched THEN 'fetched' WHEN NOT landed THEN 'landed' WHEN NOT valid THEN 'valid'
+               WHEN NOT counted THEN 'counted' WHEN NOT loaded THEN 'loaded' END AS lost_at FROM steps"""
+
+PLAYER_IDENTITY_GROUPS_SQL = ("WITH RECURSIVE " + DOCUMENTS_CTE + """,
+cached AS (
+  SELECT unnest(json_keys(body)) AS s, body FROM state_files WHERE path LIKE '%/puuids.json' AND json_valid(body)
+),
+pairs AS (
+  SELECT summoner_id AS s, puuid AS p FROM ladder_entries
+  UNION SELECT s, json_extract_string(body, '$."' || s || '"') FROM cached
+  UNION SELECT summoner_id, puuid FROM summoner_lookups WHERE status = 200
+  UNION SELECT summoner_id, puuid FROM participants
+),
+named AS (SELECT DISTINCT 's' || nullif(s, '') AS a, 'p' || nullif(p, '') AS b FROM pairs),
+links AS (SELECT a, b FROM named WHERE a IS NOT NULL AND b IS NOT NULL UNION SELECT b, a FROM named WHERE a IS NOT NULL AND b IS NOT NULL),
+reach(id, other) AS (
+  SELECT id, id FROM (SELECT a AS id FROM named UNION SELECT b FROM named) WHERE id IS NOT NULL
+  UNION SELECT id, b FROM reach JOIN links ON other = a
+)
+SELECT CASE WHEN id[1] = 'p' THEN 'puuid' ELSE 'summoner_id' END AS kind, substr(id, 2) AS id,
+       substr(min(other), 2) AS player, count(*) AS ids
+FROM reach GROUP BY reach.id""")
+
 SCAN_RAW_TABLE_SQL = """
 SELECT match_id, info, loaded_at,
        coalesce(json_valid(info) AND json_type(info::JSON) = 'OBJECT', false) AS info_valid
@@ -688,4 +749,7 @@ def reference_queries() -> dict[str, str]:
         "mart_incremental_refresh": MART_INCREMENTAL_REFRESH_SQL,
         "warehouse_tests": WAREHOUSE_TESTS_SQL,
         "continuous_ingest": CONTINUOUS_INGEST_SQL,
+        "match_lineage": MATCH_LINEAGE_SQL,
+        "player_identity_groups": PLAYER_IDENTITY_GROUPS_SQL,
+        "participant_store_refresh": PARTICIPANT_STORE_REFRESH_SQL,
     }

@@ -6,7 +6,7 @@ import pytest
 from oracle import diff, duck, duck_rows, spark_rows
 
 from lanestat.plans import crawl, jobs, raw_zone, streams, warehouse
-from lanestat.plans.reference_sql import reference_queries
+from lanestat.plans.reference_sql import UNIQUE_COUNTS_OVER_RUNS_SQL, reference_queries
 
 MODULES = (raw_zone, crawl, warehouse, jobs, streams)
 
@@ -27,3 +27,12 @@ def test_query_matches_reference(spark, data_root, folder, name):
     got = spark_rows(plan(name)(spark, tables))
     want = duck_rows(duck(tables), reference_queries()[name])
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_unique_counts_are_within_two_percent(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    exact = {row[:3]: row[3:] for row in duck(tables).execute(UNIQUE_COUNTS_OVER_RUNS_SQL).fetchall()}
+    found = {tuple(row)[:3]: tuple(row)[3:] for row in raw_zone.unique_counts_over_runs(spark, tables).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(f - e) <= 0.02 * e for key in exact for f, e in zip(found[key], exact[key]))
