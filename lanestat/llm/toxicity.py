@@ -42,7 +42,7 @@ def patterns(word: str) -> list[str]:
 def words_by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """The text and the code of every word, and the distinct words."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), r"[^\p{L}\p{M}]+", " ")
-    words = pc.ascii_split_whitespace(plain)
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(plain))
     flat = words.flatten().dictionary_encode()
     owner = np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy())
     return owner, flat.indices.to_numpy(), flat.dictionary.to_pylist()
@@ -133,20 +133,21 @@ def label_model(votes: np.ndarray, label: np.ndarray, steps: int = 10) -> np.nda
     return belief
 
 
-def fit(labelled: DataFrame, max_per_class: int = MAX_PER_CLASS) -> Model:
-    """Train on rows ``doc_id, text, toxic``.
+def fit(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_PER_CLASS) -> Model:
+    """Train on the texts of ``docs`` (``doc_id, text``) that ``labels`` (``doc_id,
+    toxic``) speaks of.
 
     At most ``max_per_class`` rows of each label are used, chosen by a hash of
-    the id; the classifier weighs them back to the labels' true share.  With
-    one label only, the model scores every text alike.
+    the id before any text is read; the classifier weighs them back to the labels'
+    true share.  With one label only, the model scores every text alike.  Null ids
+    and labels other than 0 and 1 don't count.
     """
-    spark = labelled.sparkSession
-    ids = labelled.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    spark = docs.sparkSession
+    ids = docs.select("doc_id").join(labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int")), "doc_id")
     total = {r.toxic: r.n for r in ids.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     chosen = [ids.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class) for k in (0, 1)]
-    few = F.broadcast(chosen[0].union(chosen[1]).select("doc_id").distinct())
-    sample = cut_lineage(labelled.where("toxic in (0, 1)").join(few, "doc_id")
-                         .select("doc_id", F.col("text").cast("string"), F.col("toxic").cast("int")))
+    few = F.broadcast(chosen[0].union(chosen[1]).distinct())
+    sample = cut_lineage(docs.select("doc_id", F.col("text").cast("string")).join(few, "doc_id"))
     used = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(used) < 2:
         return Model([], np.zeros(0), 8.0 if 1 in used else -8.0)
@@ -184,19 +185,18 @@ def with_score(docs: DataFrame, model: Model, text_col: str = "text", score_col:
     The whole text counts.  A null or empty text, or one without any known
     pattern, gets the score of a text on which no voter fires.
     """
-    docs = docs.drop(score_col)
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only the text goes to the worker, and only the score comes back.
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         finder = Finder(model.voters)
-        for part in _parts(batches, docs_text):
-            text, voter = finder.pairs(part.column(docs_text))
-            sums = np.bincount(text, model.weights[voter], minlength=part.num_rows) + model.intercept
-            yield pa.RecordBatch.from_arrays(
-                [*part.columns, pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))], names=names)
+        for batch in texts:
+            sums = [np.zeros(0)]
+            for part in _parts([pa.RecordBatch.from_arrays([batch], ["text"])], 0):
+                text, voter = finder.pairs(part.column(0))
+                sums.append(np.bincount(text, model.weights[voter], minlength=part.num_rows) + model.intercept)
+            yield pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(sums), -30, 30))))
 
-    docs_text, names = docs.columns.index(text_col), [*docs.columns, score_col]
-    return docs.mapInArrow(run, f"{fields}, `{score_col}` double")
+    return docs.drop(score_col).withColumn(score_col, score(F.col(text_col).cast("string")))
 
 
 def held_out(doc_id: str) -> Column:
@@ -206,5 +206,4 @@ def held_out(doc_id: str) -> Column:
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> Model:
     """Train on the labelled documents that are not held out."""
-    known = labels.where(~held_out("doc_id")).select("doc_id", "toxic")
-    return fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    return fit(docs, labels.where(~held_out("doc_id")))

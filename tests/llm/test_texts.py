@@ -79,5 +79,5 @@ def test_held_out_accuracy(spark):
 
 def test_one_label_only(spark):
     table = spark.createDataFrame([(1, "a", 0), (2, "b", 0)], "doc_id long, text string, toxic int")
-    assert {r.score < 0.01 for r in toxicity.with_score(table, toxicity.fit(table)).collect()} == {True}
-    assert toxicity.with_score(table.where("false"), toxicity.fit(table.where("false"))).count() == 0
+    assert {r.score < 0.01 for r in toxicity.with_score(table, toxicity.fit(table, table)).collect()} == {True}
+    assert toxicity.with_score(table.where("false"), toxicity.fit(table.where("false"), table)).count() == 0
