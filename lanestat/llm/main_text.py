@@ -79,7 +79,7 @@ class Page(HTMLParser):
         self.pieces = []
 
     def _pop_to(self, depth: int) -> None:
-        if any(self.nodes[i].tag not in INLINE for i in self.open[depth:]):
+        if any(self.nodes[i].tag not in INLINE and not self.nodes[i].silent for i in self.open[depth:]):
             self._end_block()
         del self.open[depth:]
 
@@ -89,11 +89,14 @@ class Page(HTMLParser):
         if tag == "br":
             self.pieces.append((self.open[-1], " "))
             return
+        # A silent element may stand in the middle of a sentence, whatever is inside.
+        silent = tag in SILENT or self.nodes[self.open[-1]].silent
         if tag not in INLINE:
-            self._end_block()
+            if not silent:
+                self._end_block()
             for at in range(len(self.open) - 1, 0, -1):
                 name = self.nodes[self.open[at]].tag
-                if name == "p" or name in ENDS.get(tag, ()):
+                if name == "p" and not silent or name in ENDS.get(tag, ()):
                     self._pop_to(at)
                     break
                 if name in SCOPES or name not in INLINE and tag not in ENDS:

@@ -29,6 +29,8 @@ def test_unseen_layouts(spark):
     ("<p>a &amp; b<br>c<p>d  <b>e</b>", ["a & b c", "d e"]),
     ("<ul><li>one<li>two <i>x</i></ul>tail", ["one", "two x", "tail"]),
     ("text <script>if (a<b) '</p>'</script>more", ["text more"]),
+    ("<p>a<style>p{}</style>b<button>Buy</button> c<svg><g><text>x</text></g></svg>d</p>e", ["ab cd", "e"]),
+    ("<p>one <select><option>x<option>y</select>two<textarea><p>z</textarea> three", ["one two three"]),
     ("<div>open <div>inner</div> rest", ["open", "inner", "rest"]),
     ("", []), ("</p></div>", []), ("a < b &copy; &#8364;", ["a < b © €"]),
 ])
