@@ -10,7 +10,10 @@ of each length in parallel and looks up their places.
 
 from __future__ import annotations
 
+import functools
 import os
+import sys
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +34,18 @@ _WORDS_AT_ONCE = 1_000
 _WORDS_KEPT = 500_000
 
 
+@functools.cache
+def split_after_letters() -> str:
+    """Pattern of a stop or comma after a letter that stays one.
+
+    Some letters turn into a letter and a mark in lower case or in composed form,
+    and the mark is joined with what follows.
+    """
+    stays = lambda c: all(unicodedata.category(x)[0] == "L" for x in unicodedata.normalize("NFC", c.lower()))
+    others = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c)[0] == "L" and not stays(c))
+    return rf"([^\P{{L}}{others}])([.,])"
+
+
 class WordEncoder:
     """Token ids of texts for a tokenizer that never joins across white space.
 
@@ -77,9 +92,9 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and where each text's ids end."""
-        # Letters never share a token with a stop or comma after them; a space
+        # Most letters never share a token with a stop or comma after them; a space
         # between leaves fewer distinct words.
-        texts = pc.replace_substring_regex(texts.fill_null(""), r"(\p{L})([.,])", r"\1 \2")
+        texts = pc.replace_substring_regex(texts.fill_null(""), split_after_letters(), r"\1 \2")
         words = pc.ascii_split_whitespace(texts)
         flat = words.flatten().dictionary_encode()
         distinct = flat.dictionary.to_pylist()

@@ -4,8 +4,9 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 
-from lanestat.llm.packing import pack_documents, plan_sequences
+from lanestat.llm.packing import WordEncoder, pack_documents, plan_sequences
 
 
 def tokenizer_path():
@@ -69,3 +70,14 @@ def test_pieces_hold_the_tokenizers_ids(documents):
 
 def test_empty_table(documents):
     assert pack_documents(documents(["x"]).where("false"), tokenizer_path()).count() == 0
+
+
+def test_every_letter_before_a_stop_or_comma():
+    from tokenizers import Tokenizer
+    slow, fast = Tokenizer.from_file(tokenizer_path()), WordEncoder(tokenizer_path())
+    letters = [c for c in map(chr, range(0x110000)) if c.isalpha()]
+    for at in range(0, len(letters), 10_000):
+        texts = [f"a{c}. {c},b" for c in letters[at:at + 10_000]]
+        ids, ends = fast.encode(pa.array(texts))
+        want = [e.ids for e in slow.encode_batch_fast(texts, add_special_tokens=False)]
+        assert [part.tolist() for part in np.split(ids, ends[:-1])] == want
