@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, functions as F
 from lanestat.llm.rolling import BYTE_VALUES, Sums, word_spans, word_values
 
 MAX_ERROR = 0.2
-MIN_WORDS = 8
+# Items of fewer words are found only as they are.
+EDITED_WORDS = 8
 # Words of test items that one pass over the documents looks for.
 ITEM_WORDS = 1_000_000
 _TEXTS_AT_ONCE = 2_000_000
@@ -65,7 +66,7 @@ class Items:
     def __init__(self, items: list[tuple[int, np.ndarray]], max_error: float):
         self.ids = [i for i, _ in items]
         self.words = [w.tolist() for _, w in items]
-        self.budget = [int(len(w) * max_error) for w in self.words]
+        self.budget = [int(len(w) * max_error) if len(w) >= EDITED_WORDS else 0 for w in self.words]
         pieces: dict[int, list[tuple[int, int, int]]] = {}
         for number, (_, words) in enumerate(items):
             sums = Sums(words)
@@ -116,11 +117,11 @@ class Items:
         return [(*key, *found) for key, found in best.items()]
 
 
-def _item_blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[int, np.ndarray]]]:
+def _item_blocks(items: DataFrame, id_col: str, text_col: str, least: int) -> Iterator[list[tuple[int, np.ndarray]]]:
     block, size = [], 0
     for item_id, text in items.select(id_col, text_col).toLocalIterator():
         words = fingerprints((text or "").encode())
-        if item_id is not None and len(words) >= MIN_WORDS:
+        if item_id is not None and len(words) >= least:
             block.append((item_id, words))
             size += len(words)
         if size >= ITEM_WORDS:
@@ -131,13 +132,14 @@ def _item_blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[
 
 def find_leaks(docs: DataFrame, items: DataFrame, max_error: float = MAX_ERROR,
                id_col: str = "doc_id", text_col: str = "text",
-               item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+               item_id: str = "item_id", item_text: str = "text", min_words: int = 1) -> DataFrame:
     """Documents that hold a test item with at most ``max_error`` edits a word.
 
     One row for each document and item, with the passage of fewest edits:
     ``doc_id, item_id, edits, first_word, last_word``.  Words are letters and
-    digits; case and punctuation don't count.  Items of fewer than eight words
-    prove nothing and are not looked for.  A null text is empty and matches
+    digits; case and punctuation don't count.  Items of fewer than eight words must
+    stand there unchanged; those of fewer than ``min_words`` and those without an id
+    are not looked for.  Rows that repeat are each reported.  A null text is empty and matches
     nothing.  More items than fit a task are taken in blocks, each in a pass
     over all documents.
     """
@@ -159,7 +161,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_error: float = MAX_ERROR,
 
     source = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
     found = None
-    for block in _item_blocks(items, item_id, item_text):
+    for block in _item_blocks(items, item_id, item_text, max(1, min_words)):
         part = source.mapInArrow(finder(block), RESULT)
         found = part if found is None else found.union(part)
     return found

@@ -78,5 +78,13 @@ def test_leaks_with_edits_are_found(spark, documents):
              " ".join(items[2][:40]), " ".join(items[3]), None, "", " ".join(items[2])]
     table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)] + [(9, None)], "item_id long, text string")
     found = sorted(tuple(r) for r in find_leaks(documents(texts), table).collect())
-    assert found == [(1, 0, 0, 30, 49), (2, 1, 3, 9, 52), (7, 2, 0, 0, 79)]
+    assert found == [(1, 0, 0, 30, 49), (2, 1, 3, 9, 52), (4, 3, 0, 0, 6), (7, 2, 0, 0, 79)]
     assert find_leaks(documents(texts), table.where("false")).count() == 0
+
+
+def test_short_items_are_found_unchanged(spark, documents):
+    items = spark.createDataFrame([(1, "Hidden answer: 42"), (2, "word"), (3, ""), (4, None)], "item_id long, text string")
+    texts = ["the hidden ANSWER, 42 again", "hidden answers 42", "a word", None, "hidden answer 4 2"]
+    found = sorted(tuple(r) for r in find_leaks(documents(texts), items).collect())
+    assert found == [(0, 1, 0, 1, 3), (2, 2, 0, 1, 1)]
+    assert find_leaks(documents(texts), items, min_words=3).count() == 1
