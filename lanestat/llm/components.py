@@ -2,20 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from lanestat.llm.blocks import cut_lineage
 
 
+def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges that join the same ids as the given ones, at most one for each id and
+    million edges: from every id to the least that it is joined to."""
+    for table in _gather(batches, 1_000_000):
+        ids, code = np.unique(np.concatenate([c.to_numpy(zero_copy_only=False) for c in table.columns]), return_inverse=True)
+        root = local_components(len(ids), *np.split(code, 2))
+        tied = np.flatnonzero(root != np.arange(len(ids)))
+        yield pa.RecordBatch.from_arrays([pa.array(ids[tied], table["a"].type), pa.array(ids[root[tied]], table["a"].type)], names=["a", "b"])
+
+
+def _gather(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    some, size = [], 0
+    for batch in batches:
+        some.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield pa.Table.from_batches(some).combine_chunks()
+            some, size = [], 0
+    if size:
+        yield pa.Table.from_batches(some).combine_chunks()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id, component`` for every id in ``edges`` (columns ``a, b``).
 
     The component is the smallest id that can be reached.  Each round takes
     over the least label next door and then the label of the label, so chains
-    shrink by half.  Rows stay as many as ids and edges.
+    shrink by half.  Rows stay as many as ids and edges.  Edges that say nothing new
+    are dropped first, in each task by itself.
     """
-    both = cut_lineage(edges.where("a <> b").select("a", "b").union(edges.where("a <> b").select("b", "a")).distinct())
+    kind = edges.schema["a"].dataType.simpleString()
+    few = cut_lineage(edges.where("a <> b").select("a", "b").repartition("a").mapInArrow(thin_out, f"a {kind}, b {kind}"))
+    both = cut_lineage(few.union(few.select("b", "a")).distinct())
     labels = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("least")).select(
         "id", F.least("id", "least").alias("component"))
     changed = True
