@@ -20,6 +20,7 @@ from lanestat.llm.blocks import cut_lineage
 from lanestat.llm.components import connected_components
 
 ALLOW, BLOCK = "allow", "block"
+HOST_PARTS = 32
 RULES = "host string, path string, verdict string"
 # Query parameters that only tell where a visitor came from.
 TRACKING = r"(?i)(?<=[?&])(?:utm_[^=&]*|gclid|fbclid)(?:=[^&]*)?(?:&|$)"
@@ -89,8 +90,11 @@ def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     fitting = (urls.select("host").distinct().withColumn("domain", F.explode(domains)).join(of_domain, "domain")
                .groupBy("host").agg(F.flatten(F.collect_list("rules")).alias("_rules")))
     longest = F.array_max(F.filter("_rules", lambda r: F.startswith(F.col("path"), r["start"])))
-    return (urls.join(fitting, "host", "left").withColumn("_rule", longest)
-            .withColumns({"rule": F.col("_rule.rule"), "ruled": F.col("_rule.verdict")}).drop("_rules", "_rule"))
+    # One host may hold a third of all pages: its pages are dealt to several tasks.
+    dealt = urls.withColumn("_part", F.pmod(F.xxhash64(*urls.columns), F.lit(HOST_PARTS)))
+    fitting = fitting.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).cast("long"))
+    return (dealt.join(fitting, ["host", "_part"], "left").withColumn("_rule", longest)
+            .withColumns({"rule": F.col("_rule.rule"), "ruled": F.col("_rule.verdict")}).drop("_rules", "_rule", "_part"))
 
 
 def judge_pages(pages: DataFrame, rules: DataFrame | Iterable[tuple[str, str, str]], redirects: DataFrame | None = None,
