@@ -5,7 +5,8 @@ and returns a table; all but the last return the columns of ``documents``.
 ``run`` applies them to a folder of tables and stores each result before the
 next step reads it, so a lost executor costs one step's tasks at most.
 
-Ids are unique after the second step: of rows that repeat one, one stays.
+Rows are told apart by id and text, so ids may repeat or be null.  Null texts are
+empty ones; the first four steps keep at most one row of an id without words.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lanestat.llm import decontaminate, ngram_join, packing, substring_dedup, toxicity
 from lanestat.session import new_run_folder
 
+# Shorter test items also stand in texts that never saw the benchmark.
+PROOF_WORDS = 8
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the toxicity model rejects."""
@@ -25,23 +29,33 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return scored.where(F.col("_toxicity") < toxicity.THRESHOLD).drop("_toxicity")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add a key that only rows with the same id and text share."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of similar ones."""
-    kept = ngram_join.join_similar(docs).where("doc_id = group_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    """Keep one document of each group of similar ones."""
+    keyed = with_row_key(docs)
+    kept = ngram_join.join_similar(keyed, id_col="_row").where("doc_id = group_id").select(F.col("doc_id").alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that stand in several places; drop documents of nothing else."""
-    cleaned = substring_dedup.remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
-    joined = docs.drop("text", "n_chars").join(cleaned.select("doc_id", "text"), "doc_id")
+    keyed = with_row_key(docs)
+    cleaned = substring_dedup.remove_repeated_passages(keyed, id_col="_row").where("n_removed = 0 or n_removed < n_words")
+    texts = cleaned.select(F.col("doc_id").alias("_row"), "text").dropDuplicates(["_row"])
+    joined = keyed.drop("text", "n_chars").join(texts, "_row")
     return joined.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark item of at least ``PROOF_WORDS`` words."""
+    keyed = with_row_key(docs)
+    leaks = decontaminate.find_leaks(keyed, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id_col="_row",
+                                     min_words=PROOF_WORDS)
+    return keyed.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
