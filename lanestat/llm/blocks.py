@@ -14,6 +14,7 @@ document.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -39,6 +40,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system; a worker that waits for its next task
+    would keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def squeeze(data) -> bytes:
     return pa.Codec("zstd", 9).compress(pa.py_buffer(data), asbytes=True)
 
@@ -99,6 +109,8 @@ def pack_documents(docs: DataFrame, id_col: str, text_col: str,
                 size += len(text)
         if ids:
             yield block()
+        ids, texts = [], []
+        give_back_memory()
 
     return cut_lineage(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
                        .mapInArrow(pack, BLOCK_SCHEMA))
@@ -195,6 +207,7 @@ def count_bucket(table: pa.Table) -> pa.Table:
     later[order] = ~(is_least & (source[order] == least_block))
     ends = np.cumsum(lengths)
     cut = lambda a: pa.array([a[e - n:e].tobytes() for e, n in zip(ends, lengths)], pa.binary())
+    give_back_memory()
     return pa.table({"block": table["block"], "bucket": table["bucket"], "totals": cut(totals), "later": cut(later)})
 
 
@@ -217,4 +230,6 @@ def each_block(df: DataFrame, work: Callable, schema: str) -> DataFrame:
                 state = next((r["totals"] for r in found if r["bucket"] < 0), None)
                 yield from work(row["block"], Block(row["doc_ids"], row["sizes"], row["payload"]),
                                 [r for r in found if r["bucket"] >= 0], state)
+                row = found = state = None
+        give_back_memory()
     return df.mapInArrow(run, schema)

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from lanestat.llm.blocks import cut_lineage
+from lanestat.llm.blocks import cut_lineage, give_back_memory
 from lanestat.llm.components import connected_components, deal_tiles, local_components
 from lanestat.llm.rolling import Sums, mix, word_spans, word_values
 
@@ -111,6 +111,7 @@ def classify(docs: DataFrame, id_col: str, text_col: str, depth: int) -> DataFra
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
                                              names=["doc_id", "class", "size", "prefixes", "sketch"])
+        give_back_memory()
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(run, CLASSES)
 
 

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from lanestat.llm.blocks import cut_lineage
+from lanestat.llm.blocks import cut_lineage, give_back_memory
 
 CAPACITY = 4096
 END_OF_TEXT = 1
@@ -132,6 +132,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id"
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
                                                  names=["doc_id", "piece", "start", "length", "ids"])
+        encoder = None
+        give_back_memory()
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(run, PIECES)
 

@@ -25,7 +25,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import Column, DataFrame, functions as F
 
-from lanestat.llm.blocks import cut_lineage
+from lanestat.llm.blocks import cut_lineage, give_back_memory
 
 MAX_PER_CLASS = 4_000
 MAX_VOTERS = 1_000
@@ -101,6 +101,8 @@ def find_voters(sample: DataFrame, toxic: int, clean: int) -> list[str]:
             some = names[at:at + 50_000]
             yield pa.RecordBatch.from_pydict({"pattern": some, "clean": [seen[0][p] for p in some],
                                               "toxic": [seen[1][p] for p in some]})
+        seen, names = (), []
+        give_back_memory()
 
     rate = lambda column, n: (F.sum(column) + 0.5) / (n + 1)
     z = (F.log(rate("toxic", toxic)) - F.log(rate("clean", clean))) / F.sqrt(
@@ -195,6 +197,7 @@ def with_score(docs: DataFrame, model: Model, text_col: str = "text", score_col:
                 text, voter = finder.pairs(part.column(0))
                 sums.append(np.bincount(text, model.weights[voter], minlength=part.num_rows) + model.intercept)
             yield pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(sums), -30, 30))))
+        give_back_memory()
 
     return docs.drop(score_col).withColumn(score_col, score(F.col(text_col).cast("string")))
 
