@@ -92,7 +92,7 @@ def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     longest = F.array_max(F.filter("_rules", lambda r: F.startswith(F.col("path"), r["start"])))
     # One host may hold a third of all pages: its pages are dealt to several tasks.
     dealt = urls.withColumn("_part", F.pmod(F.xxhash64(*urls.columns), F.lit(HOST_PARTS)))
-    fitting = fitting.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).cast("long"))
+    fitting = fitting.withColumn("_part", F.explode(F.expr(f"sequence(0L, {HOST_PARTS - 1}L)")))
     return (dealt.join(fitting, ["host", "_part"], "left").withColumn("_rule", longest)
             .withColumns({"rule": F.col("_rule.rule"), "ruled": F.col("_rule.verdict")}).drop("_rules", "_rule", "_part"))
 
