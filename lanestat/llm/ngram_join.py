@@ -2,10 +2,12 @@
 
 1. Each text becomes the set of its five-word shingles and a MinHash
    signature.  Texts with the same set form a class; one of them stands for all.
-2. LSH banding: each tree has its own hash functions, and a common prefix of their
-   values means likely similarity.  All trees use one prefix length, the longest
-   with which they together reach the target recall at the wanted similarity.
-3. The sketches of all classes under a prefix are compared with each other, in
+2. LSH forest: each tree has its own hash functions and orders the texts in a trie
+   by their values.  Texts that share a long prefix in some tree are compared
+   first.  Then prefixes are shortened, level by level, until the trees together
+   reach the target recall at the wanted similarity.  A node whose texts already
+   stand in one group has nothing left to find and isn't opened again.
+3. The signatures of all classes under a node are compared with each other, in
    tiles when they are many.  Likely pairs tie the classes into groups; a tile
    passes on one tie a class, not all pairs.
 4. Within each group the shingle sets of all classes are compared exactly, in
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from lanestat.llm.blocks import cut_lineage, give_back_memory
 from lanestat.llm.components import connected_components, deal_tiles, local_components
@@ -28,6 +30,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 TREES = 16
 DEPTH = 8
+SHORTEN_BY = 2
 RECALL = 0.9995
 TILE = 256
 SKETCH_TILE = 1_000
@@ -37,7 +40,7 @@ _TEXTS_AT_ONCE = 1_000_000
 U64 = np.uint64
 _SEEDS = np.random.RandomState(77).randint(1, 1 << 62, TREES * DEPTH).astype(U64) | U64(1)
 
-CLASSES = "doc_id long, class long, size int, prefixes array<long>, sketch binary"
+CLASSES = "doc_id long, class long, signature binary"
 LINKS = "class long, n_links long, root long"
 
 
@@ -49,6 +52,18 @@ def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int
     return 1
 
 
+def prefix_levels(similarity: float = SIMILARITY, recall: float = RECALL) -> list[int]:
+    """Prefix lengths from the whole depth of the tries to the one that reaches the recall."""
+    last = prefix_length(similarity, recall)
+    return [*range(DEPTH, last, -SHORTEN_BY), last]
+
+
+def trie_nodes(length: int) -> Column:
+    """The node of each tree under which a signature stands at this prefix length."""
+    return F.expr(f"transform(sequence(0, {TREES - 1}), tree -> "
+                  f"xxhash64(tree, substring(signature, tree * {2 * DEPTH} + 1, {2 * length})))")
+
+
 def shingle_sets(texts: list[bytes], length: int = SHINGLE) -> list[np.ndarray]:
     """Sorted distinct shingles of every text.
 
@@ -94,23 +109,21 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes
         yield rows, texts
 
 
-def classify(docs: DataFrame, id_col: str, text_col: str, depth: int) -> DataFrame:
-    """Class, set size, tree prefixes and sketch of every text."""
+def classify(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Class and signature of every text: 16 bits of each value, tree by tree."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in _texts(batches):
             out = []
             for (doc_id,), shingles in zip(rows, shingle_sets(texts)):
                 if not len(shingles):
-                    out.append((doc_id, None, 0, [], b""))
+                    out.append((doc_id, None, b""))
                     continue
-                least = _signature(shingles, TREES * depth)
-                trees = mix(Sums(least).spans(np.arange(TREES) * depth, np.arange(1, TREES + 1) * depth))
+                least = _signature(shingles, TREES * DEPTH)
                 name = mix(np.array([shingles.sum(dtype=U64) ^ U64(len(shingles))]) + np.bitwise_xor.reduce(shingles))
-                out.append((doc_id, int(name.astype(np.int64)[0]), len(shingles),
-                            trees.astype(np.int64), mix(least).astype(np.uint16).tobytes()))
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary())
+                out.append((doc_id, int(name.astype(np.int64)[0]), mix(least).astype(np.uint16).tobytes()))
+            kinds = (pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
-                                             names=["doc_id", "class", "size", "prefixes", "sketch"])
+                                             names=["doc_id", "class", "signature"])
         give_back_memory()
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(run, CLASSES)
 
@@ -163,6 +176,38 @@ def compare_sets(sets: list[np.ndarray], weight: np.ndarray, group: np.ndarray,
     return links, join(pairs_a), join(pairs_b)
 
 
+def group_likely(classes: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """``id, component`` of every class (columns ``class, signature``) that is likely
+    to be similar to another one."""
+    sketches = classes.select("class", F.substring("signature", 1, TREES * DEPTH).alias("sketch"))
+
+    def tie(table: pa.Table) -> pa.Table:
+        name, node = table["class"].to_numpy(), table["node"].to_numpy()
+        sketches = np.stack([np.frombuffer(x.as_buffer(), np.uint16) for x in table["sketch"]])
+        root = name.copy()
+        order = np.argsort(node, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(node[order])) + 1):
+            root[part] = name[part[tie_sketches(sketches[part], similarity - 0.3)]]
+        tied = np.flatnonzero(name != root)
+        return pa.table({"a": name[tied], "b": root[tied]})
+
+    groups = None
+    for length in prefix_levels(similarity, recall):
+        grouped = classes.withColumn("component", F.col("class")) if groups is None else (
+            classes.join(groups.withColumnRenamed("id", "class"), "class", "left")
+            .withColumn("component", F.coalesce("component", "class")))
+        keys = grouped.select("class", "component", F.explode(trie_nodes(length)).alias("node"))
+        undecided = keys.groupBy("node").agg(F.min("component").alias("least"), F.max("component").alias("most")).where(
+            "least < most").select("node")
+        met = cut_lineage(keys.select("class", "node").join(undecided, "node"))
+        tiles = deal_tiles(met, "node", "class", SKETCH_TILE, BUCKET_ROWS).select("task", "class", "node")
+        ties = tiles.join(sketches, "class").groupBy("task").applyInArrow(tie, "a long, b long")
+        if groups is not None:
+            ties = ties.union(groups.select("id", "component"))
+        groups = cut_lineage(connected_components(ties))
+    return groups
+
+
 def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """Near-duplicate groups: one row for every row of ``docs``.
@@ -174,32 +219,14 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     included).  Texts without words link with nothing.  Words are runs of
     characters other than ASCII white space, compared unchanged.
     """
-    depth = prefix_length(similarity, recall)
-    rows = cut_lineage(classify(docs, id_col, text_col, depth))
+    rows = cut_lineage(classify(docs, id_col, text_col))
     classes = rows.where("class is not null").groupBy("class").agg(
         F.min("doc_id").alias("text_class"), F.count("*").alias("copies"))
     # One row a class: equal sets have equal signatures.
     distinct = rows.join(classes.withColumnRenamed("text_class", "doc_id"), ["class", "doc_id"]).select(
-        "class", "copies", "doc_id", "prefixes", "sketch").dropDuplicates(["class"])
+        "class", "copies", "doc_id", "signature").dropDuplicates(["class"])
     distinct = cut_lineage(distinct)
-
-    keys = distinct.select("class", F.explode("prefixes").alias("prefix"))
-    shared = keys.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
-    met = cut_lineage(keys.join(shared, "prefix"))
-
-    def tie(table: pa.Table) -> pa.Table:
-        name, prefix = table["class"].to_numpy(), table["prefix"].to_numpy()
-        sketches = np.stack([np.frombuffer(x.as_buffer(), np.uint16) for x in table["sketch"]])
-        root = name.copy()
-        order = np.argsort(prefix, kind="stable")
-        for part in np.split(order, np.flatnonzero(np.diff(prefix[order])) + 1):
-            root[part] = name[part[tie_sketches(sketches[part], similarity - 0.3)]]
-        tied = np.flatnonzero(name != root)
-        return pa.table({"a": name[tied], "b": root[tied]})
-
-    tiles = deal_tiles(met, "prefix", "class", SKETCH_TILE, BUCKET_ROWS).select("task", "class", "prefix")
-    likely = tiles.join(distinct.select("class", "sketch"), "class").groupBy("task").applyInArrow(tie, "a long, b long")
-    groups = cut_lineage(connected_components(likely))
+    groups = group_likely(distinct, similarity, recall)
 
     members = groups.join(distinct.select(F.col("class").alias("id"), "doc_id", "copies"), "id")
     dealt = deal_tiles(members.select(F.col("id").alias("class"), "component", "doc_id", "copies"),

@@ -3,7 +3,7 @@
 import random
 
 from lanestat.llm.decontaminate import best_end, find_leaks
-from lanestat.llm.ngram_join import join_similar
+from lanestat.llm.ngram_join import classify, group_likely, join_similar, prefix_levels
 
 
 def shingles(text):
@@ -52,6 +52,22 @@ def test_near_copies_are_found_among_texts_of_shared_passages(documents):
     assert found == {i: (1, i - i % 2) for i in range(len(texts))}
 
 
+def test_prefixes_are_shortened_until_the_recall_is_reached():
+    assert prefix_levels(0.8, 0.9995) == [8, 6, 4]
+    assert prefix_levels(0.8, 0.95) == [8, 7] and prefix_levels(0.8, 0.9) == [8]
+    for similarity, recall in ((0.8, 0.9995), (0.7, 0.99), (0.5, 0.9)):
+        assert 1 - (1 - similarity ** prefix_levels(similarity, recall)[-1]) ** 16 >= recall
+
+
+def test_texts_without_a_partner_stand_in_no_group(documents):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(words), " ".join(words[:-2]), " ".join(reversed(words)), "w1 w2 w3"]
+    classes = classify(documents(texts), "doc_id", "text").cache()
+    names = {r["class"]: r.doc_id for r in classes.collect()}
+    found = group_likely(classes, 0.8, 0.9995).collect()
+    assert {names[r.id] for r in found} == {0, 1} and len({r.component for r in found}) == 1
+
+
 def test_edit_distance_equals_dynamic_programming():
     rnd = random.Random(1)
     for _ in range(300):
