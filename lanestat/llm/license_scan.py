@@ -77,7 +77,33 @@ TEMPLATES = {
         "INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN "
         "AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR "
         "PERFORMANCE OF THIS SOFTWARE"),
-    "copyright": "Copyright [[(c)]] {{6}} All rights reserved",
+    "zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages arising from the use of this software. Permission is granted to anyone to use this software "
+        "for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the "
+        "following restrictions: [[1]] The origin of this software must not be misrepresented; you must not claim that you "
+        "wrote the original software. If you use this software in a product, an acknowledgment in the product documentation "
+        "would be appreciated but is not required. [[2]] Altered source versions must be plainly marked as such, and must not "
+        "be misrepresented as being the original software. [[3]] This notice may not be removed or altered from any source "
+        "distribution"),
+    "unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, "
+        "use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+        "purpose, commercial or non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author "
+        "or authors of this software dedicate any and all copyright interest in the software to the public domain"),
+    "bsl-1.0": (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license [[(the \"Software\")]] to use, reproduce, display, distribute, "
+        "execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to "
+        "whom the Software is furnished to do so, all subject to the following: The copyright notices in the Software and "
+        "this entire statement, including the above license grant, this restriction and the following disclaimer, must be "
+        "included in all copies of the Software, in whole or in part, and all derivative works of the Software, unless such "
+        "copies or derivative works are solely in the form of machine-executable object code generated by a source language "
+        "processor"),
+    "lgpl-2.1": "under the [[terms of the]] GNU Lesser General Public License [[as published by the Free Software Foundation]] [[either]] version 2.1 [[of the License]]",
+    "lgpl-3.0": "under the [[terms of the]] GNU Lesser General Public License [[as published by the Free Software Foundation]] [[either]] version 3 [[of the License]]",
+    "agpl-3.0": "under the [[terms of the]] GNU Affero General Public License [[as published by the Free Software Foundation]] [[either]] version 3 [[of the License]]",
+    "mpl-2.0": "terms of the Mozilla Public License [[v.]] [[version]] 2.0",
 }
 
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")

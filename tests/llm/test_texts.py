@@ -44,7 +44,7 @@ def test_licence_texts_count_only_as_a_whole():
     # The templates' own wording, with an invented holder.
     text = {label: re.sub(r"\[\[.*?\]\]", "", t).replace("{{12}}", "Some Holder").replace("{{6}}", "its").replace("{{20}}", "some team")
             for label, t in TEMPLATES.items()}
-    for label in ("mit-text", "isc", "bsd-2-clause", "bsd-3-clause", "bsd-4-clause"):
+    for label in ("mit-text", "isc", "bsd-2-clause", "bsd-3-clause", "bsd-4-clause", "zlib", "unlicense", "bsl-1.0"):
         assert labels(text[label]) == [label]
     json_licence = text["mit-text"].replace("THE SOFTWARE IS", "The Software shall be used for Good, not Evil. THE SOFTWARE IS")
     zero_bsd = text["isc"].replace(", provided that the above copyright notice and this permission notice appear in all copies", "")
@@ -53,6 +53,18 @@ def test_licence_texts_count_only_as_a_whole():
     assert labels(text["mit-text"][:200]) == labels(text["bsd-3-clause"][:300]) == []
 
 
+@pytest.mark.parametrize("notice, found", [
+    ("You can redistribute it under the terms of the GNU Lesser General Public License as published by the Free Software "
+     "Foundation; either version 2.1 of the License, or any later version.", ["lgpl-2.1"]),
+    ("under the terms of the GNU Affero General Public License, version 3", ["agpl-3.0"]),
+    ("subject to the terms of the Mozilla Public License, v. 2.0.", ["mpl-2.0"]),
+    ("Copyright (c) 2020 Some Holder. All rights reserved.", []),
+])
+def test_notices(notice, found):
+    automata = {label: Automaton(t) for label, t in TEMPLATES.items()}
+    assert [m["label"] for m in scan_text(notice, {}, automata)[1]] == found
+
+
 def test_license_report(documents):
     texts = ["x\nLicensed under the Apache License, Version 2.0.", "the MIT-license and CC BY, cc by", "apache licenses", None, ""]
     found = {r.doc_id: tuple(r)[1:] for r in license_report(scan_licenses(documents(texts))).collect()}
