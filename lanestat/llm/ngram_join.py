@@ -185,27 +185,25 @@ def group_likely(classes: DataFrame, similarity: float, recall: float) -> DataFr
         name, node = table["class"].to_numpy(), table["node"].to_numpy()
         sketches = np.stack([np.frombuffer(x.as_buffer(), np.uint16) for x in table["sketch"]])
         root = name.copy()
-        order = np.argsort(node, kind="stable")
+        order = np.lexsort((name, node))  # the root is the least class of its group
         for part in np.split(order, np.flatnonzero(np.diff(node[order])) + 1):
             root[part] = name[part[tie_sketches(sketches[part], similarity - 0.3)]]
         tied = np.flatnonzero(name != root)
         return pa.table({"a": name[tied], "b": root[tied]})
 
-    groups = None
+    ties, grouped = None, classes.withColumn("root", F.col("class"))
     for length in prefix_levels(similarity, recall):
-        grouped = classes.withColumn("component", F.col("class")) if groups is None else (
-            classes.join(groups.withColumnRenamed("id", "class"), "class", "left")
-            .withColumn("component", F.coalesce("component", "class")))
-        keys = grouped.select("class", "component", F.explode(trie_nodes(length)).alias("node"))
-        undecided = keys.groupBy("node").agg(F.min("component").alias("least"), F.max("component").alias("most")).where(
+        keys = grouped.select("class", "root", F.explode(trie_nodes(length)).alias("node"))
+        undecided = keys.groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("most")).where(
             "least < most").select("node")
         met = cut_lineage(keys.select("class", "node").join(undecided, "node"))
         tiles = deal_tiles(met, "node", "class", SKETCH_TILE, BUCKET_ROWS).select("task", "class", "node")
-        ties = tiles.join(sketches, "class").groupBy("task").applyInArrow(tie, "a long, b long")
-        if groups is not None:
-            ties = ties.union(groups.select("id", "component"))
-        groups = cut_lineage(connected_components(ties))
-    return groups
+        found = cut_lineage(tiles.join(sketches, "class").groupBy("task").applyInArrow(tie, "a long, b long"))
+        ties = found if ties is None else ties.union(found)
+        # Classes tied to the same one are in one group.  Longer chains are followed at the end.
+        roots = ties.groupBy(F.col("a").alias("class")).agg(F.min("b").alias("root"))
+        grouped = classes.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
+    return cut_lineage(connected_components(ties))
 
 
 def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
