@@ -13,6 +13,9 @@ from lanestat.config import MIN_GAME_DURATION_S
 from lanestat.functions.expressions import patch_of
 from lanestat.operators.documents import valid_documents
 
+# Games that a pair needs before a champion's page names it.
+MIN_PAIR_GAMES = 10
+
 # Sorted by champion and role, so the first of two players comes first in text order.
 _PLAYERS = """
 array_sort(transform(
@@ -65,3 +68,46 @@ def duo_synergy(docs: DataFrame, stats: DataFrame) -> DataFrame:
             .join(alone("b"), ["patch", "champion_b", "role_b"])
             .select("patch", *keys, "games", "wins", "win_rate",
                     (F.col("win_rate") - (F.col("alone_a") + F.col("alone_b")) / 2).alias("synergy")))
+
+
+def _best_two(rows: DataFrame, order: list, item) -> DataFrame:
+    """The first two ``item`` of each champion in ``order``, of pairs seen often enough."""
+    # A champion has at most one row for each other champion and role.
+    ranked = F.array_sort(F.collect_list(F.struct(*order, item.alias("item"))))
+    return (rows.filter(F.col("games") >= F.lit(MIN_PAIR_GAMES)).groupBy("champion")
+            .agg(F.slice(ranked, 1, 2)["item"].alias("best")))
+
+
+def champion_pages(stats: DataFrame, matchups: DataFrame, duos: DataFrame) -> DataFrame:
+    """One page per champion of ``stats``, which hold a single patch, as do the pairs.
+
+    The main role is the one most played.  Counters are the two opponents against
+    whom the champion wins least in that role; partners the two teammates with the
+    highest synergy.  Pairs of fewer than ``MIN_PAIR_GAMES`` games count for neither.
+    """
+    # Five roles at most for each champion.
+    by_games = F.array_sort(F.collect_list(F.struct(
+        (-F.col("games_played")).alias("place"), "team_position", F.col("games_played").alias("games"),
+        "win_rate", "pick_rate", "avg_kda")))
+    pages = (stats.groupBy(F.col("champion_name").alias("champion"), "patch")
+             .agg(F.sum("games_played").alias("games"), F.sum("wins").alias("wins"), by_games.alias("roles"))
+             .withColumn("roles", F.transform("roles", lambda r: r.dropFields("place")))
+             .withColumn("main_role", F.col("roles")[0]["team_position"]))
+    main = pages.select("champion", F.col("main_role").alias("role"))
+    counters = _best_two(
+        matchups.select(F.col("champion_name").alias("champion"), F.col("team_position").alias("role"),
+                        "opponent_name", "games", "win_rate").join(main, ["champion", "role"], "left_semi"),
+        ["win_rate", "opponent_name"], F.col("opponent_name"))
+    side = lambda own, other: duos.select(
+        F.col(f"champion_{own}").alias("champion"), F.col(f"role_{own}").alias("role"),
+        F.col(f"champion_{other}").alias("partner"), F.col(f"role_{other}").alias("partner_role"), "games", "synergy")
+    partners = _best_two(
+        side("a", "b").union(side("b", "a")).distinct().join(main, ["champion", "role"], "left_semi"),
+        [(-F.col("synergy")).alias("place"), "partner", "partner_role"],
+        F.struct(F.col("partner").alias("champion"), F.col("partner_role").alias("team_position")))
+    return (pages.join(counters.withColumnRenamed("best", "counters"), "champion", "left")
+            .join(partners.withColumnRenamed("best", "partners"), "champion", "left")
+            .select("champion", "patch", "games", "wins", (F.col("wins") / F.col("games")).alias("win_rate"),
+                    "main_role", "roles", F.coalesce("counters", F.array().cast("array<string>")).alias("counters"),
+                    F.coalesce("partners", F.array().cast("array<struct<champion:string,team_position:string>>"))
+                    .alias("partners")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanestat import config
-from lanestat.functions.expressions import is_run_dir
+from lanestat.functions.expressions import is_run_dir, patch_of
 from lanestat.operators import documents as D
 from lanestat.operators import ladder_players as L
 from lanestat.operators import pairings as C
@@ -205,6 +205,22 @@ def champion_duo_synergy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.duo_synergy(docs, S.champion_stats(D.filter_valid(D.flatten_participants(docs))))
 
 
+def champion_pages(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """A page for each champion of the latest patch, every match once; each page is
+    also written as a JSON document of its own below ``output``."""
+    docs = chosen_documents(spark, tables_dir)
+    stats = S.champion_stats(D.filter_valid(D.flatten_participants(docs))).checkpoint()
+    latest = S.current_patch(stats).first()
+    patch = F.lit(latest and latest[0]).cast("string")
+    stats = stats.filter(F.col("patch") == patch)
+    # Pairs are formed for the matches of that patch alone.
+    played = docs.filter(patch_of(F.col("game_version")) == patch).checkpoint()
+    pages = C.champion_pages(stats, C.matchups(played), C.duo_synergy(played, stats)).checkpoint()
+    (pages.withColumn("page", F.col("champion")).repartition("page").write.partitionBy("page")
+     .json(output or new_run_folder(spark, "champion_pages")))
+    return pages
+
+
 def tier_meta_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Champion statistics by the ladder tier of the players."""
     return L.tier_stats(chosen_valid_rows(spark, tables_dir), read_table(spark, tables_dir, "ladder_entries"))
