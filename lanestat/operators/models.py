@@ -10,7 +10,7 @@ side advantage.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,22 @@ from lanestat.session import work_dir
 BLUE, RED = 100, 200
 
 
+# Far more tokens than champions, roles and patches can form.
+MAX_TOKENS = 1 << 22
+
+
+class VocabularyFull(RuntimeError):
+    """There are so many tokens that the rarest would be left out."""
+
+
+def fit_tokens(sides: DataFrame, limit: int = MAX_TOKENS) -> CountVectorizerModel:
+    """Number every token of ``sides``; none is dropped without an error."""
+    fitted = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0, vocabSize=limit).fit(sides)
+    if len(fitted.vocabulary) == limit:
+        raise VocabularyFull(f"{limit} or more different tokens")
+    return fitted
+
+
 def match_sides(valid: DataFrame) -> DataFrame:
     """One row per match with the tokens of both sides and whether the blue
     side (team 100) won.  Only matches with both sides present count; rows
@@ -50,8 +66,7 @@ def champion_strength_ratings(valid: DataFrame, reg: float = 0.05,
     # read the match rows from the shared work folder, not from the raw zone.
     work_dir(valid.sparkSession)
     sides = match_sides(valid).checkpoint(eager=True)
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0,
-                                 vocabSize=1 << 22).fit(sides)
+    vectorizer = fit_tokens(sides)
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
                                elasticNetParam=0.0, maxIter=max_iter, standardization=False) \
         .fit(vectorizer.transform(sides))
@@ -115,8 +130,7 @@ def win_prediction_model(valid: DataFrame, holdout_share: float = 0.2, reg: floa
     sides = sides.withColumn("split", F.when(bucket < holdout_share, F.lit("holdout"))
                              .otherwise(F.lit("train")))
     train = sides.filter(F.col("split") == "train")
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0,
-                                 vocabSize=1 << 22).fit(train)
+    vectorizer = fit_tokens(train)
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
                                maxIter=max_iter).fit(vectorizer.transform(train))
     scored = model.transform(vectorizer.transform(sides))

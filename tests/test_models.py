@@ -1,4 +1,6 @@
-from lanestat.operators.models import champion_strength_ratings, win_prediction_model
+import pytest
+
+from lanestat.operators.models import VocabularyFull, champion_strength_ratings, fit_tokens, win_prediction_model
 
 VALID = ("match_id string, patch string, team_id bigint, team_position string, "
          "champion_name string, win boolean")
@@ -32,3 +34,10 @@ def test_win_prediction_holds_up_on_held_out_matches(spark):
     correct = sum((r.win_probability > 0.5) == (r.win == 1.0) for r in held)
     assert correct / len(held) > 0.9
     assert all(0.0 <= r.win_probability <= 1.0 for r in held)
+
+
+def test_no_token_is_dropped_silently(spark):
+    sides = spark.createDataFrame([(["a", "b"],), (["a", "c"],)], "tokens array<string>")
+    assert sorted(fit_tokens(sides, 4).vocabulary) == ["a", "b", "c"]
+    with pytest.raises(VocabularyFull):
+        fit_tokens(sides, 2)
