@@ -9,13 +9,13 @@ side advantage.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanestat.session import work_dir
+from lanestat.session import new_run_folder, work_dir
 
 BLUE, RED = 100, 200
 
@@ -131,8 +131,13 @@ def win_prediction_model(valid: DataFrame, holdout_share: float = 0.2, reg: floa
                              .otherwise(F.lit("train")))
     train = sides.filter(F.col("split") == "train")
     vectorizer = fit_tokens(train)
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
-                               maxIter=max_iter).fit(vectorizer.transform(train))
+    fitted = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
+                                maxIter=max_iter).fit(vectorizer.transform(train))
+    # A fitted model holds the session in its training summary and can't be sent to
+    # tasks once the session has observed metrics; a stored model has no summary.
+    stored = new_run_folder(valid.sparkSession, "win_prediction_model")
+    fitted.save(stored)
+    model = LogisticRegressionModel.load(stored)
     scored = model.transform(vectorizer.transform(sides))
     return scored.select("match_id", "team_id", "patch", "split", F.col("label").alias("win"),
                          vector_to_array("probability")[1].alias("win_probability"))

@@ -1,4 +1,6 @@
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from lanestat.operators.models import VocabularyFull, champion_strength_ratings, fit_tokens, win_prediction_model
 
@@ -41,3 +43,10 @@ def test_no_token_is_dropped_silently(spark):
     assert sorted(fit_tokens(sides, 4).vocabulary) == ["a", "b", "c"]
     with pytest.raises(VocabularyFull):
         fit_tokens(sides, 2)
+
+
+def test_scoring_works_after_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    assert win_prediction_model(synthetic(spark, 60)).count() == 120
