@@ -43,17 +43,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     kind = edges.schema["a"].dataType.simpleString()
     few = cut_lineage(edges.where("a <> b").select("a", "b").repartition("a").mapInArrow(thin_out, f"a {kind}, b {kind}"))
-    both = cut_lineage(few.union(few.select("b", "a")).distinct())
-    labels = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("least")).select(
-        "id", F.least("id", "least").alias("component"))
+    # Every id is its own neighbour too, so one pass finds its old label and its new one.
+    both = cut_lineage(few.select(F.explode(F.array(
+        F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")),
+        F.struct("a", F.col("a").alias("b")), F.struct(F.col("b").alias("a"), "b"))).alias("edge")).select("edge.*").distinct())
+    labels = cut_lineage(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component")))
     changed = True
     while changed:
-        labels = cut_lineage(labels)
-        near = (both.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id"))
-                .agg(F.min("component").alias("near")))
-        moved = labels.join(near, "id").select("id", "component", F.least("component", "near").alias("next"))
+        near = both.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(
+            F.max(F.when(F.col("a") == F.col("b"), F.col("component"))).alias("component"), F.min("component").alias("next"))
         jump = labels.select(F.col("id").alias("next"), F.col("component").alias("far"))
-        moved = cut_lineage(moved.join(jump, "next", "left").select(
+        moved = cut_lineage(near.join(jump, "next", "left").select(
             "id", "component", F.least("next", "far").alias("next")))
         changed = not moved.where("next <> component").isEmpty()
         labels = moved.select("id", F.col("next").alias("component"))
@@ -73,25 +73,27 @@ def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
-def deal_tiles(members: DataFrame, group: str, key: str, tile: int, bucket_rows: int) -> DataFrame:
+def deal_tiles(members: DataFrame, group: str, key: str, tile: int, bucket_rows: int,
+               size: str | None = None) -> DataFrame:
     """Deal the members of groups to tasks so that every two of a group meet once.
 
     Groups of up to ``tile`` members share buckets.  A larger group is cut into
     tiles by a hash of ``key``; a row goes to every task that compares its tile
     with another.  Adds ``task`` (the key to group by), ``side_a`` and
-    ``side_b``: a task compares rows of side a with rows of side b.
+    ``side_b``: a task compares rows of side a with rows of side b.  ``size`` names
+    a column with the number of members of the row's group; without it they are
+    counted, which takes a shuffle and a join.
     """
-    sizes = members.groupBy(group).agg(F.count("*").alias("_n"))
     buckets = max(1, (members.count() // bucket_rows))
-    tiles = F.ceil(2 * F.col("_n") / tile).cast("int")
-    own = F.pmod(F.xxhash64(key), tiles).cast("int")
-    known = members.join(sizes, group).withColumns({"_tiles": F.when(F.col("_n") > tile, tiles).otherwise(1), "_own": own})
-    small = known.where("_tiles = 1").withColumns({
-        "task": F.concat(F.lit("b"), F.pmod(F.xxhash64(group), F.lit(buckets)).cast("string")),
-        "side_a": F.lit(True), "side_b": F.lit(True)})
-    large = known.where("_tiles > 1").withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
-    large = large.withColumns({
-        "task": F.concat_ws(":", F.col(group).cast("string"), F.least("_own", "_other").cast("string"),
-                            F.greatest("_own", "_other").cast("string")),
-        "side_a": F.col("_own") <= F.col("_other"), "side_b": F.col("_own") >= F.col("_other")})
-    return small.unionByName(large.drop("_other")).drop("_n", "_tiles", "_own")
+    if size is None:
+        size, members = "_n", members.join(members.groupBy(group).agg(F.count("*").alias("_n")), group)
+    known = members.withColumn("_tiles", F.when(F.col(size) > tile, F.ceil(2 * F.col(size) / tile).cast("int")).otherwise(1))
+    known = known.withColumn("_own", F.pmod(F.xxhash64(key), "_tiles").cast("int"))
+    dealt = known.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
+    shared = F.concat(F.lit("b"), F.pmod(F.xxhash64(group), F.lit(buckets)).cast("string"))
+    own = F.concat_ws(":", F.col(group).cast("string"), F.least("_own", "_other").cast("string"),
+                      F.greatest("_own", "_other").cast("string"))
+    return dealt.withColumns({
+        "task": F.when(F.col("_tiles") == 1, shared).otherwise(own),
+        "side_a": F.col("_own") <= F.col("_other"), "side_b": F.col("_own") >= F.col("_other")}).drop(
+            size, "_tiles", "_own", "_other")

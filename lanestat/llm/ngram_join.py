@@ -194,16 +194,16 @@ def group_likely(classes: DataFrame, similarity: float, recall: float) -> DataFr
     ties, grouped = None, classes.withColumn("root", F.col("class"))
     for length in prefix_levels(similarity, recall):
         keys = grouped.select("class", "root", F.explode(trie_nodes(length)).alias("node"))
-        undecided = keys.groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("most")).where(
-            "least < most").select("node")
+        undecided = keys.groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("most"),
+                                              F.count("*").alias("size")).where("least < most").select("node", "size")
         met = cut_lineage(keys.select("class", "node").join(undecided, "node"))
-        tiles = deal_tiles(met, "node", "class", SKETCH_TILE, BUCKET_ROWS).select("task", "class", "node")
+        tiles = deal_tiles(met, "node", "class", SKETCH_TILE, BUCKET_ROWS, size="size").select("task", "class", "node")
         found = cut_lineage(tiles.join(sketches, "class").groupBy("task").applyInArrow(tie, "a long, b long"))
         ties = found if ties is None else ties.union(found)
         # Classes tied to the same one are in one group.  Longer chains are followed at the end.
         roots = ties.groupBy(F.col("a").alias("class")).agg(F.min("b").alias("root"))
         grouped = classes.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
-    return cut_lineage(connected_components(ties))
+    return connected_components(ties)
 
 
 def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -226,7 +226,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     distinct = cut_lineage(distinct)
     groups = group_likely(distinct, similarity, recall)
 
-    members = groups.join(distinct.select(F.col("class").alias("id"), "doc_id", "copies"), "id")
+    members = cut_lineage(groups.join(distinct.select(F.col("class").alias("id"), "doc_id", "copies"), "id"))
     dealt = deal_tiles(members.select(F.col("id").alias("class"), "component", "doc_id", "copies"),
                        "component", "class", TILE, BUCKET_ROWS)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))

@@ -114,7 +114,7 @@ def find_voters(sample: DataFrame, toxic: int, clean: int) -> list[str]:
 
 def label_model(votes: np.ndarray, label: np.ndarray, steps: int = 10) -> np.ndarray:
     """Probability that each text is toxic, from all votes and the label."""
-    seen = np.column_stack([votes, label]).astype(np.float32)
+    seen = np.column_stack([votes.astype(bool), label.astype(bool)])
     prior = np.clip(label.mean(), 1e-4, 1 - 1e-4)
     belief = np.clip(label.astype(float), 0.1, 0.9)
     for _ in range(steps):
@@ -122,9 +122,15 @@ def label_model(votes: np.ndarray, label: np.ndarray, steps: int = 10) -> np.nda
         rate = (weight @ seen + 0.5) / (weight.sum(1, keepdims=True) + 1)
         rate[:, -1] = np.clip(rate[:, -1], 0.02, 0.98)
         # What is left of the votes once the class is known shows who repeats whom.
-        rest = seen - belief[:, None] * rate[1] - (1 - belief[:, None]) * rate[0]
-        scale = np.sqrt((rest ** 2).sum(0)) + 1e-9
+        # Some texts at a time: the votes fill one table of floats, not several.
+        rest, squares = np.empty(seen.shape), np.zeros(seen.shape[1])
+        for at in range(0, len(seen), 500):
+            some, sure = rest[at:at + 500], belief[at:at + 500, None]
+            some[:] = seen[at:at + 500] - sure * rate[1] - (1 - sure) * rate[0]
+            squares = np.vstack([squares, some ** 2]).sum(0)
+        scale = np.sqrt(squares) + 1e-9
         repeats = np.clip((rest.T @ rest) / np.outer(scale, scale), 0, 1)
+        del rest, some
         share = 1 / np.maximum(1, repeats.sum(0))
         share[-1] = 1
         # A silent voter abstains; only the annotator's "no" counts as a vote.

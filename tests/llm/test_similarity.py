@@ -1,7 +1,10 @@
 """Near-duplicate groups and leaked test items against brute force."""
 
 import random
+from collections import Counter
+from itertools import combinations
 
+from lanestat.llm.components import connected_components, deal_tiles
 from lanestat.llm.decontaminate import best_end, find_leaks
 from lanestat.llm.ngram_join import classify, group_likely, join_similar, prefix_levels
 
@@ -104,3 +107,28 @@ def test_short_items_are_found_unchanged(spark, documents):
     found = sorted(tuple(r) for r in find_leaks(documents(texts), items).collect())
     assert found == [(0, 1, 0, 1, 3), (2, 2, 0, 1, 1)]
     assert find_leaks(documents(texts), items, min_words=3).count() == 1
+
+
+def test_groups_of_known_size_are_dealt_without_a_shuffle(spark):
+    sizes = {1: 3, 2: 30, 3: 8}
+    members = spark.createDataFrame([(g, 100 * g + k, n) for g, n in sizes.items() for k in range(n)],
+                                    "grp long, member long, size long")
+    dealt = deal_tiles(members, "grp", "member", tile=8, bucket_rows=100, size="size")
+    assert "Exchange" not in dealt._jdf.queryExecution().executedPlan().toString()
+    tasks = {}
+    for row in dealt.collect():
+        tasks.setdefault(row.task, []).append(row)
+    met = Counter(frozenset((x.member, y.member)) for rows in tasks.values() for x, y in combinations(rows, 2)
+                  if x.grp == y.grp and ((x.side_a and y.side_b) or (y.side_a and x.side_b)))
+    assert met == {frozenset((100 * g + x, 100 * g + y)): 1 for g, n in sizes.items() for x, y in combinations(range(n), 2)}
+    counted = deal_tiles(members.drop("size"), "grp", "member", tile=8, bucket_rows=100)
+    assert sorted(counted.select(dealt.columns).collect()) == sorted(dealt.collect())
+
+
+def test_components_of_chains_and_stars(spark):
+    chain, star = list(range(40, 10, -1)), [(7, k) for k in range(100, 130)]
+    random.Random(3).shuffle(chain)
+    edges = [*zip(chain, chain[1:]), *star, (5, 5), (2, 1), (1, 2), (2, 1), (None, 3)]
+    found = connected_components(spark.createDataFrame(edges, "a long, b long").repartition(5))
+    expected = {**dict.fromkeys(chain, 11), **dict.fromkeys([7, *range(100, 130)], 7), 1: 1, 2: 1}
+    assert sorted(map(tuple, found.select("id", "component").collect())) == sorted(expected.items())

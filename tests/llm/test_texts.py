@@ -2,7 +2,9 @@
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +95,16 @@ def test_one_label_only(spark):
     table = spark.createDataFrame([(1, "a", 0), (2, "b", 0)], "doc_id long, text string, toxic int")
     assert {r.score < 0.01 for r in toxicity.with_score(table, toxicity.fit(table, table)).collect()} == {True}
     assert toxicity.with_score(table.where("false"), toxicity.fit(table.where("false"), table)).count() == 0
+
+
+def test_the_label_model_holds_one_table_of_floats():
+    state = np.random.RandomState(5)
+    label = state.randint(0, 2, 4_000)
+    votes = state.rand(4_000, 200) < 0.02 + 0.1 * label[:, None]
+    tracemalloc.start()
+    belief = toxicity.label_model(votes, label)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Small tables and the votes themselves take the rest.
+    assert most < 2 * 8 * votes.size
+    assert belief[label == 1].mean() > belief[label == 0].mean() + 0.2
